@@ -26,7 +26,7 @@ WEEKDAYS = ["domingo", "segunda-feira", "terça-feira", "quarta-feira",
             "quinta-feira", "sexta-feira", "sábado"]
 
 # A day/month token preceded by white space at the very end of the text.
-_TRAILING_DAY_MONTH = r"\s([0-9]+/[0-9]+)$"
+_TRAILING_DAY_MONTH = r"\s([0-9]+/[0-9]+)\z"
 # D/M or D/M/YYYY with no digit or slash touching it on either side.
 _DAY_MONTH_YEAR = r"(?<![0-9/])([0-9]{1,2})/([0-9]{1,2})(?:/([0-9]{4}))?(?![0-9/])"
 
@@ -45,7 +45,7 @@ def complete_date(c: Column | str, year: int) -> Column:
     """
     token = day_month(c)
     return F.when(
-        token.rlike(r"^[0-9]{2}/[0-9]{2}$"),
+        token.rlike(r"^[0-9]{2}/[0-9]{2}\z"),
         F.try_to_date(F.concat(token, F.lit(f"/{int(year):04d}")), "dd/MM/yyyy"),
     )
 

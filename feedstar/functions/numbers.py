@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .text import _col, trim_space
 
 # Optional spaces, optional sign, digits, optionally a dot and digits, spaces.
-_DECIMAL_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *$"
+_DECIMAL_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *\z"
 
 
 def percent_to_int(c: Column | str) -> Column:
@@ -35,7 +35,7 @@ def whole_number(c: Column | str, type_: str = "bigint") -> Column:
     Surrounding white space is ignored; anything else gives NULL.
     """
     t = trim_space(c)
-    pattern = r"^([+-]?[0-9]+)(\.0+)?$"
+    pattern = r"^([+-]?[0-9]+)(\.0+)?\z"
     return F.when(t.rlike(pattern), F.regexp_extract(t, pattern, 1).try_cast(type_))
 
 
@@ -46,5 +46,5 @@ def br_number(c: Column | str, type_: str = "double") -> Column:
     ``-``, NULL and anything unreadable give NULL.
     """
     t = F.replace(F.replace(trim_space(c), F.lit("."), F.lit("")), F.lit(","), F.lit("."))
-    pattern = r"^[+-]?[0-9]+(\.[0-9]+)?$" if type_ == "double" else r"^[+-]?[0-9]+$"
+    pattern = r"^[+-]?[0-9]+(\.[0-9]+)?\z" if type_ == "double" else r"^[+-]?[0-9]+\z"
     return F.when(t.rlike(pattern), t.try_cast(type_))

@@ -28,7 +28,7 @@ def strip_accents(c: Column | str) -> Column:
 
 def trim_space(c: Column | str) -> Column:
     """Remove surrounding white space of any kind (tabs and newlines too)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def collapse_space(c: Column | str) -> Column:

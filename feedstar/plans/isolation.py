@@ -20,6 +20,7 @@ from ..operators.star import build_dimension, build_fact, lookup_key
 from ..sinks.layers import read_layer, write_by_month
 from ..sources.tables import read_table
 from ..workspace import scratch_path
+from . import sql_text as S
 
 YEAR = 2022  # year the original load appends to every yearless reading day
 
@@ -161,3 +162,45 @@ def fact_with_lookup(silver: DataFrame, dim: DataFrame, null_safe: bool = False)
     """Distinct silver rows with only the municipality key looked up (no fact key)."""
     return lookup_key(silver.select(*SILVER_COLUMNS).dropDuplicates(), dim, MUNICIPALITY_ATTRS,
                       "sk_municipio", null_safe=null_safe)
+
+
+# --- reference SQL (DuckDB, raw tables as views) --------------------------
+
+READING_DATE_PARSE_SQL = (
+    f"SELECT data, {S.fixed_year_date('data')} AS dt_pesquisa, "
+    f"CAST(year({S.fixed_year_date('data')}) AS INTEGER) AS ano, "
+    f"CAST(month({S.fixed_year_date('data')}) AS INTEGER) AS mes "
+    f"FROM (SELECT DISTINCT data FROM isolation_feed)")
+
+ISOLATION_PERCENT_PARSE_SQL = (
+    f"SELECT media_indice_isolamento, {S.percent('media_indice_isolamento')} AS pct_indice_isolamento "
+    f"FROM (SELECT DISTINCT media_indice_isolamento FROM isolation_feed)")
+
+ISOLATION_SILVER_SQL = S.isolation_silver()
+
+MUNICIPALITY_DIMENSION_SQL = S.municipality_dimension()
+
+ISOLATION_FACT_BUILD_SQL = S.isolation_fact()
+
+NULL_SAFE_DIMENSION_LOOKUP_SQL = S.isolation_fact(null_safe=True)
+
+ISOLATION_STAR_VIEW_SQL = (
+    f"SELECT d.cd_municipio_ibge, d.ds_municipio, d.ds_uf, d.qtd_populacao_estimada, "
+    f"f.dt_pesquisa, f.ano, f.mes, f.pct_indice_isolamento "
+    f"FROM ({S.isolation_fact()}) f LEFT JOIN ({S.municipality_dimension()}) d ON f.sk_municipio = d.sk_municipio")
+
+ISOLATION_MONTHLY_BY_MUNICIPALITY_SQL = (
+    f"SELECT d.cd_municipio_ibge, f.ano, f.mes, count(*) AS qt_leituras, "
+    f"count(DISTINCT f.dt_pesquisa) AS qt_dias, avg(f.pct_indice_isolamento) AS media_pct "
+    f"FROM ({S.isolation_fact()}) f JOIN ({S.municipality_dimension()}) d ON f.sk_municipio = d.sk_municipio "
+    f"WHERE f.dt_pesquisa IS NOT NULL AND f.pct_indice_isolamento IS NOT NULL AND d.cd_municipio_ibge IS NOT NULL "
+    f"GROUP BY d.cd_municipio_ibge, f.ano, f.mes")
+
+ISOLATION_DAILY_WEIGHTED_MEAN_SQL = (
+    f"SELECT f.dt_pesquisa, "
+    f"sum(f.pct_indice_isolamento * CAST(d.qtd_populacao_estimada AS DOUBLE)) "
+    f"/ sum(CAST(d.qtd_populacao_estimada AS DOUBLE)) AS media_ponderada, "
+    f"count(DISTINCT d.cd_municipio_ibge) AS qt_municipios "
+    f"FROM ({S.isolation_fact()}) f JOIN ({S.municipality_dimension()}) d ON f.sk_municipio = d.sk_municipio "
+    f"WHERE f.dt_pesquisa IS NOT NULL AND f.pct_indice_isolamento IS NOT NULL AND d.qtd_populacao_estimada > 0 "
+    f"GROUP BY f.dt_pesquisa")

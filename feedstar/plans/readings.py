@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import percent_to_int, with_date_from_arrival, trim_space, weekday_name, written_weekday
 from ..operators.lines import distinct_lines, latest_by
 from ..sources.tables import read_table
+from . import sql_text as S
 
 LATEST_COLUMNS = ["cd_municipio_ibge", "dt_leitura", "pct_indice_isolamento", "ds_municipio",
                   "qtd_populacao_estimada", "nm_arquivo", "nr_linha", "ts_recebimento"]
@@ -163,3 +164,52 @@ def municipality_versions(feed: DataFrame) -> DataFrame:
 def municipality_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity periods of each municipality's name, state and population."""
     return municipality_versions(_feed(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB, raw tables as views) --------------------------
+
+READING_DATE_BY_ARRIVAL_SQL = (
+    f"SELECT data, dt_recebimento, {S.arrival_date('data', 'dt_recebimento')} AS dt_leitura "
+    f"FROM (SELECT DISTINCT data, CAST(ts_recebimento AS DATE) AS dt_recebimento FROM isolation_feed)")
+
+ISOLATION_LATEST_READING_SQL = (
+    f"SELECT cd_municipio_ibge, dt_leitura, pct AS pct_indice_isolamento, ds_municipio, "
+    f"populacao_estimada_2020 AS qtd_populacao_estimada, nm_arquivo, nr_linha, ts_recebimento FROM ("
+    f"SELECT *, row_number() OVER (PARTITION BY cd_municipio_ibge, dt_leitura "
+    f"ORDER BY ts_recebimento DESC, nm_arquivo DESC, nr_linha DESC) AS rn FROM ({S.dated_readings()}) "
+    f"WHERE cd_municipio_ibge IS NOT NULL AND dt_leitura IS NOT NULL) WHERE rn = 1")
+
+ISOLATION_CONFLICTING_READINGS_SQL = (
+    f"SELECT cd_municipio_ibge, dt_leitura, count(*) AS qt_leituras, count(DISTINCT pct) AS qt_valores, "
+    f"min(pct) AS pct_min, max(pct) AS pct_max FROM (SELECT DISTINCT * FROM ({S.dated_readings()})) "
+    f"WHERE cd_municipio_ibge IS NOT NULL AND dt_leitura IS NOT NULL AND pct IS NOT NULL "
+    f"GROUP BY cd_municipio_ibge, dt_leitura HAVING count(DISTINCT pct) >= 2")
+
+ISOLATION_LATE_ARRIVALS_SQL = (
+    f"SELECT CAST(date_diff('day', dt_leitura, dt_recebimento) AS INTEGER) AS dias_atraso, count(*) AS qt_linhas "
+    f"FROM (SELECT DISTINCT * FROM ({S.dated_readings()})) WHERE dt_leitura IS NOT NULL GROUP BY 1")
+
+ISOLATION_WEEKDAY_MISMATCH_SQL = (
+    "WITH p AS (SELECT DISTINCT data, CAST(ts_recebimento AS DATE) AS dt_recebimento FROM isolation_feed), "
+    f"d AS (SELECT data, dt_recebimento, {S.arrival_date('data', 'dt_recebimento')} AS dt_leitura, "
+    f"{S.fold(S.first_word('data'))} AS w FROM p), "
+    "n AS (SELECT * FROM (VALUES (0, 'domingo', 'DOMINGO'), (1, 'segunda-feira', 'SEGUNDA-FEIRA'), "
+    "(2, 'terça-feira', 'TERCA-FEIRA'), (3, 'quarta-feira', 'QUARTA-FEIRA'), (4, 'quinta-feira', 'QUINTA-FEIRA'), "
+    "(5, 'sexta-feira', 'SEXTA-FEIRA'), (6, 'sábado', 'SABADO')) v(dow, nome, chave)) "
+    "SELECT d.data, d.dt_recebimento, d.dt_leitura, i.nome AS dia_informado, r.nome AS dia_real "
+    "FROM d JOIN n i ON d.w = i.chave JOIN n r ON dayofweek(d.dt_leitura) = r.dow "
+    "WHERE d.dt_leitura IS NOT NULL AND i.dow <> r.dow")
+
+MUNICIPALITY_HISTORY_SQL = (
+    f"WITH r AS (SELECT cd_municipio_ibge, dt_leitura, ts_recebimento, nm_arquivo, nr_linha, "
+    f"upper({S.trim_ws('ds_municipio')}) AS ds_municipio, upper({S.trim_ws('ds_uf')}) AS ds_uf, "
+    f"populacao_estimada_2020 AS qtd_populacao_estimada FROM ({S.dated_readings()}) "
+    f"WHERE cd_municipio_ibge IS NOT NULL AND dt_leitura IS NOT NULL AND ds_municipio IS NOT NULL "
+    f"AND ds_uf IS NOT NULL AND populacao_estimada_2020 IS NOT NULL), "
+    f"c AS (SELECT *, lag(struct_pack(a := ds_municipio, b := ds_uf, c := qtd_populacao_estimada)) "
+    f"OVER (PARTITION BY cd_municipio_ibge ORDER BY dt_leitura, ts_recebimento, nm_arquivo, nr_linha) AS prev "
+    f"FROM r), s AS (SELECT * FROM c WHERE prev IS NULL OR prev IS DISTINCT FROM "
+    f"struct_pack(a := ds_municipio, b := ds_uf, c := qtd_populacao_estimada)) "
+    f"SELECT cd_municipio_ibge, ds_municipio, ds_uf, qtd_populacao_estimada, dt_leitura AS valido_de, "
+    f"CAST(lead(dt_leitura) OVER w - INTERVAL 1 DAY AS DATE) AS valido_ate, lead(dt_leitura) OVER w IS NULL AS atual "
+    f"FROM s WINDOW w AS (PARTITION BY cd_municipio_ibge ORDER BY dt_leitura, ts_recebimento, nm_arquivo, nr_linha)")
