@@ -50,17 +50,12 @@ def complete_date(c: Column | str, year: int) -> Column:
     )
 
 
-def day_month_year(text: Column | str) -> Column:
-    """The last ``D/M`` or ``D/M/YYYY`` token of the text as ``struct(d, m, y)``.
+def last_day_month_token(text: Column | str) -> Column:
+    """The last ``D/M`` or ``D/M/YYYY`` token of the text (NULL when there is none).
 
-    The token must not touch a digit or slash on either side.  ``y`` is NULL
-    when no year is written; the struct is NULL when there is no token.
+    The token must not touch a digit or slash on either side.
     """
-    last = F.element_at(F.regexp_extract_all(_col(text), F.lit(_DAY_MONTH_YEAR), 0), -1)
-    return F.when(last.isNotNull(), F.struct(
-        F.regexp_extract(last, _DAY_MONTH_YEAR, 1).try_cast("int").alias("d"),
-        F.regexp_extract(last, _DAY_MONTH_YEAR, 2).try_cast("int").alias("m"),
-        F.regexp_extract(last, _DAY_MONTH_YEAR, 3).try_cast("int").alias("y")))
+    return F.element_at(F.regexp_extract_all(_col(text), F.lit(_DAY_MONTH_YEAR), 0), -1)
 
 
 def _days_in_month(y: Column, m: Column) -> Column:
@@ -97,13 +92,21 @@ def date_from_arrival(text: Column | str, arrival: Column | str) -> Column:
     month on or before ``arrival`` (a 29 February takes the latest leap
     year).  No token, an impossible date or NULL text give NULL.
 
-    The token is extracted once and bound as a lambda variable, so the
-    regular expression is not repeated in every place the parts are used
-    (the optimizer inlines projections into filters).
+    The full text is scanned by one regular expression; the short token is
+    bound once as a lambda variable and split into its parts, so the scan is
+    not repeated wherever the parts are used (the optimizer inlines
+    projections into filters).
     """
     arrival = _col(arrival)
-    parts = F.array(day_month_year(text))
-    return F.element_at(F.transform(parts, lambda p: _resolve(p["d"], p["m"], p["y"], arrival)), 1)
+
+    def resolve(token: Column) -> Column:
+        parts = F.split(token, "/")
+        d = F.element_at(parts, 1).cast("int")
+        m = F.element_at(parts, 2).cast("int")
+        y = F.try_element_at(parts, F.lit(3)).cast("int")
+        return _resolve(d, m, y, arrival)
+
+    return F.element_at(F.transform(F.array(last_day_month_token(text)), resolve), 1)
 
 
 def with_date_from_arrival(df: DataFrame, text: str, arrival: str, out: str) -> DataFrame:

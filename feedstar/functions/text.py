@@ -26,9 +26,13 @@ def strip_accents(c: Column | str) -> Column:
     return F.translate(_col(c), ACCENTED, UNACCENTED)
 
 
+# White-space characters, as matched by ``\s`` in Spark's regular expressions.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def trim_space(c: Column | str) -> Column:
     """Remove surrounding white space of any kind (tabs and newlines too)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def collapse_space(c: Column | str) -> Column:

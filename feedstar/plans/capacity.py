@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import normal_name
 from ..operators.components import connected_components, one_edit_links
 from ..sources.tables import read_table
+from . import sql_text as S
 
 REPORT_ORDER = ["ts_recebimento", "nm_arquivo", "nr_linha"]
 
@@ -92,3 +93,36 @@ def resolve_laboratories(feed: DataFrame) -> DataFrame:
 def lab_name_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw laboratory spelling with its normal form and resolved identity."""
     return resolve_laboratories(read_table(spark, tables_dir, "capacity_feed"))
+
+
+# --- reference SQL (DuckDB, raw tables as views) --------------------------
+
+CAPACITY_LATEST_BY_LAB_SQL = (
+    f"WITH l AS ({S.laboratories()}) "
+    f"SELECT x.laboratorio, x.vl_capacidade_nominal, x.ts_recebimento, c.qt_relatorios FROM ("
+    f"SELECT laboratorio, vl_capacidade_nominal, ts_recebimento, row_number() OVER (PARTITION BY laboratorio "
+    f"ORDER BY ts_recebimento DESC, nm_arquivo DESC, nr_linha DESC) AS rn FROM l) x "
+    f"JOIN (SELECT laboratorio, count(DISTINCT nm_arquivo) AS qt_relatorios FROM l GROUP BY laboratorio) c "
+    f"ON x.laboratorio = c.laboratorio WHERE x.rn = 1")
+
+_PER_REPORT_SQL = (f"SELECT nm_arquivo, laboratorio, max(ts_recebimento) AS ts_recebimento, "
+                   f"max(vl_capacidade_nominal) AS vl FROM ({S.laboratories()}) GROUP BY nm_arquivo, laboratorio")
+
+CAPACITY_REPORT_TOTALS_SQL = (
+    f"SELECT nm_arquivo, max(ts_recebimento) AS ts_recebimento, count(*) AS qt_laboratorios, "
+    f"CAST(coalesce(sum(vl) FILTER (WHERE vl > 0), 0) AS BIGINT) AS capacidade_total, "
+    f"count(*) FILTER (WHERE vl IS NULL OR vl <= 0) AS qt_sem_capacidade FROM ({_PER_REPORT_SQL}) GROUP BY nm_arquivo")
+
+CAPACITY_CHANGES_SQL = (
+    f"SELECT laboratorio, nm_arquivo, ts_recebimento, vl_anterior, vl AS vl_atual FROM ("
+    f"SELECT *, last_value(vl IGNORE NULLS) OVER (PARTITION BY laboratorio ORDER BY ts_recebimento, nm_arquivo "
+    f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS vl_anterior FROM ({_PER_REPORT_SQL})) "
+    f"WHERE vl IS NOT NULL AND vl_anterior IS NOT NULL AND vl <> vl_anterior")
+
+LAB_NAME_RESOLUTION_SQL = (
+    f"WITH RECURSIVE raw AS (SELECT DISTINCT nm_laboratorio, laboratorio FROM ({S.laboratories()})), "
+    f"n AS (SELECT DISTINCT laboratorio AS name FROM raw), "
+    f"e AS (SELECT a.name AS s, b.name AS d FROM n a JOIN n b ON levenshtein(a.name, b.name) <= 1), "
+    f"r(s, d) AS (SELECT s, d FROM e UNION SELECT r.s, e.d FROM r JOIN e ON r.d = e.s) "
+    f"SELECT raw.nm_laboratorio, raw.laboratorio, g.grupo FROM raw JOIN "
+    f"(SELECT s, min(d) AS grupo FROM r GROUP BY s) g ON raw.laboratorio = g.s")

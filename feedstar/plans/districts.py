@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import br_number, normal_name
 from ..sources.tables import read_table
+from . import sql_text as S
 
 COUNTS = ["total_casos_srag", "total_obitos"]
 RATES = ["total_casos_srag_1mil_hab", "total_obitos_srag_1mil_hab", "densidade_pop_km2"]
@@ -45,3 +46,31 @@ def district_death_rate_rank(spark: SparkSession, tables_dir: str, top: int = 10
               .limit(top))
     pos = F.row_number().over(Window.orderBy(F.col("total_obitos_srag_1mil_hab").desc(), F.col("distrito").asc()))
     return ranked.select(pos.cast("int").alias("posicao"), "distrito", "total_obitos_srag_1mil_hab", "total_obitos")
+
+
+# --- reference SQL (DuckDB, raw tables as views) --------------------------
+
+def _br_number_sql(x: str, type_: str) -> str:
+    t = f"replace(replace({S.trim_ws(x)}, '.', ''), ',', '.')"
+    pat = r"'^[+-]?[0-9]+(\.[0-9]+)?$'" if type_ == "DOUBLE" else r"'^[+-]?[0-9]+$'"
+    return f"CASE WHEN regexp_matches({t}, {pat}) THEN try_cast({t} AS {type_}) END"
+
+
+_PARSED_SQL = (
+    f"SELECT distrito, max(total_casos_srag) AS total_casos_srag, max(total_casos_srag_1mil_hab) AS "
+    f"total_casos_srag_1mil_hab, max(total_obitos) AS total_obitos, max(total_obitos_srag_1mil_hab) AS "
+    f"total_obitos_srag_1mil_hab, max(densidade_pop_km2) AS densidade_pop_km2 FROM ("
+    f"SELECT {S.normal_name('distrito')} AS distrito, "
+    f"{_br_number_sql('total_casos_srag', 'BIGINT')} AS total_casos_srag, "
+    f"{_br_number_sql('total_casos_srag_1mil_hab', 'DOUBLE')} AS total_casos_srag_1mil_hab, "
+    f"{_br_number_sql('total_obitos', 'BIGINT')} AS total_obitos, "
+    f"{_br_number_sql('total_obitos_srag_1mil_hab', 'DOUBLE')} AS total_obitos_srag_1mil_hab, "
+    f"{_br_number_sql('densidade_pop_km2', 'DOUBLE')} AS densidade_pop_km2 FROM srag_districts) GROUP BY distrito")
+
+SRAG_DISTRICTS_PARSED_SQL = _PARSED_SQL
+
+DISTRICT_DEATH_RATE_RANK_SQL = (
+    f"SELECT CAST(posicao AS INTEGER) AS posicao, distrito, total_obitos_srag_1mil_hab, total_obitos FROM ("
+    f"SELECT *, row_number() OVER (ORDER BY total_obitos_srag_1mil_hab DESC, distrito ASC) AS posicao "
+    f"FROM ({_PARSED_SQL}) WHERE distrito <> 'IGNORADO' AND total_obitos_srag_1mil_hab IS NOT NULL) "
+    f"WHERE posicao <= 10")
