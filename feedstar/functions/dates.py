@@ -55,7 +55,7 @@ def last_day_month_token(text: Column | str) -> Column:
 
     The token must not touch a digit or slash on either side.
     """
-    return F.element_at(F.regexp_extract_all(_col(text), F.lit(_DAY_MONTH_YEAR), 0), -1)
+    return F.try_element_at(F.regexp_extract_all(_col(text), F.lit(_DAY_MONTH_YEAR), 0), F.lit(-1))
 
 
 def _days_in_month(y: Column, m: Column) -> Column:

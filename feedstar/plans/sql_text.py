@@ -48,17 +48,22 @@ def fixed_year_date(x: str, year: int = 2022) -> str:
 _LAST_TOKEN = r"'(?s)^.*(?:^|[^0-9/])([0-9]{1,2})/([0-9]{1,2})(?:/([0-9]{4}))?(?:[^0-9/]|$)'"
 
 
+def _valid_date(y: str, m: str, d: str) -> str:
+    """``make_date`` guarded by a calendar check, NULL for impossible dates."""
+    return (f"CASE WHEN ({y}) BETWEEN 1 AND 9999 AND ({m}) BETWEEN 1 AND 12 AND ({d}) >= 1 "
+            f"AND ({d}) <= day(last_day(make_date({y}, {m}, 1))) THEN make_date({y}, {m}, {d}) END")
+
+
 def arrival_date(x: str, arrival: str) -> str:
     """Reading date of the last D/M[/YYYY] token, a missing year taken from ``arrival``."""
     d = f"try_cast(regexp_extract({x}, {_LAST_TOKEN}, 1) AS INTEGER)"
     m = f"try_cast(regexp_extract({x}, {_LAST_TOKEN}, 2) AS INTEGER)"
     y = f"try_cast(regexp_extract({x}, {_LAST_TOKEN}, 3) AS INTEGER)"
-    yearless = (f"list_max(list_filter(list_transform(range(0, 9), lambda k: "
-                f"try(make_date(CAST(year({arrival}) AS INTEGER) - CAST(k AS INTEGER), {m}, {d}))), "
+    cand = _valid_date(f"CAST(year({arrival}) AS INTEGER) - CAST(k AS INTEGER)", "p.m", "p.d")
+    yearless = (f"list_max(list_filter(list_transform(range(0, 9), lambda k: {cand}), "
                 f"lambda c: c <= {arrival}))")
-    return (f"CASE WHEN {x} IS NULL OR NOT regexp_matches({x}, {_LAST_TOKEN}) THEN NULL "
-            f"WHEN {y} IS NOT NULL THEN CASE WHEN {y} >= 1 THEN try(make_date({y}, {m}, {d})) END "
-            f"ELSE {yearless} END")
+    return (f"(SELECT CASE WHEN p.d IS NULL THEN NULL WHEN p.y IS NOT NULL THEN {_valid_date('p.y', 'p.m', 'p.d')} "
+            f"ELSE {yearless} END FROM (SELECT {d} AS d, {m} AS m, {y} AS y) p)")
 
 
 def isolation_silver(year: int = 2022) -> str:
