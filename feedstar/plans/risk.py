@@ -15,7 +15,6 @@ import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -64,11 +63,36 @@ def train_and_score(typed: DataFrame, model_path: str | None = None) -> DataFram
     model = pipeline.fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(scored)
-    log.info("death risk model: held-out AUC %.4f, features %s", auc, names)
-    return scored.select("nm_arquivo", "nr_linha", vector_to_array("probability")[1].alias("prob_obito"))
+    scored = model.transform(test).select(
+        "nm_arquivo", "nr_linha", "label", vector_to_array("probability")[1].alias("prob_obito"))
+    auc, mean_p, share = held_out_quality(scored)
+    log.info("death risk model: held-out AUC %.4f, mean probability %.4f, death share %.4f, features %s",
+             auc, mean_p, share, names)
+    return scored.select("nm_arquivo", "nr_linha", "prob_obito")
+
+
+def held_out_quality(scored: DataFrame, bins: int = 10_000) -> tuple[float, float, float]:
+    """Area under the ROC curve, mean probability and observed death share of scored lines.
+
+    Probabilities are counted per label in ``bins`` equal-width buckets by a
+    distributed aggregation; the curve is integrated over those at most
+    ``bins + 1`` rows, treating lines in one bucket as ties.
+    """
+    bucket = F.least(F.floor(F.col("prob_obito") * bins), F.lit(bins)).cast("int")
+    hist = scored.groupBy(bucket.alias("b")).agg(
+        F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"),
+        F.sum("prob_obito").alias("p")).collect()
+    pos_total = sum(r.pos for r in hist)
+    neg_total = sum(r.neg for r in hist)
+    n = pos_total + neg_total
+    if n == 0:
+        return float("nan"), float("nan"), float("nan")
+    auc_sum, neg_below = 0.0, 0.0
+    for r in sorted(hist, key=lambda r: r.b):
+        auc_sum += r.pos * (neg_below + 0.5 * r.neg)
+        neg_below += r.neg
+    auc = auc_sum / (pos_total * neg_total) if pos_total and neg_total else float("nan")
+    return auc, sum(r.p for r in hist) / n, pos_total / n
 
 
 def death_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:

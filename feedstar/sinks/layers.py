@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -27,10 +27,10 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     ``partition_by`` gives one folder per value combination (NULL values go
     to Spark's default-partition folder and read back as NULL);
     ``max_records`` caps the rows of every data file.  The row count is
-    gathered during the write with an observation, not by a second job.
+    read back from the written files; for Parquet that touches only the
+    file footers.
     """
-    obs = Observation(f"write_{abs(hash(path))}")
-    out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    out = df
     if partition_by:
         out = out.hint("rebalance", *partition_by)
     writer = out.write.format(format).mode(mode)
@@ -43,11 +43,16 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    rows = int(obs.get.get("rows", 0) or 0)
+    rows = spark_count(df.sparkSession, path, format)
     log.info("wrote %d rows to %s", rows, path)
     return rows
 
 
+def spark_count(spark, path: str, format: str = "parquet") -> int:
+    """Rows stored at ``path``."""
+    return int(spark.read.format(format).load(path).count())
+
+
 def write_by_month(df: DataFrame, path: str, date_col: str, max_records: int | None = 50_000,
                    format: str = "parquet") -> int:
     """Derive ``ano`` and ``mes`` from ``date_col`` and partition the layer by both."""
