@@ -4,9 +4,7 @@
 exactly when their edit distance is at most one, without comparing all
 pairs: names meet through shared keys derived from themselves.
 :func:`connected_components` then labels every vertex with the smallest
-vertex of its component by iterative min-label propagation, one join and
-one aggregation per round, checkpointing each round so the lineage stays
-short.
+vertex of its component, checkpointing each pass so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -48,26 +46,47 @@ def one_edit_links(names: DataFrame, col: str = "name") -> tuple[DataFrame, Data
     return vertices, edges
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Every vertex that an edge touches, with the smallest vertex of its component.
+
+    ``edges`` has ``src`` and ``dst``, used in both directions.  Each pass
+    replaces the edges by shorter ones: first every vertex links its larger
+    neighbours to its smallest neighbour, then its smaller ones.  Paths
+    shrink geometrically, so a chain of a million links needs a few dozen
+    passes.  The passes end when one changes nothing, which is when every
+    vertex hangs on its component's smallest one.  Returns ``(id, root)``.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint())
+    state = _fingerprint(links)
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("low"))
+        links = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        lowest = links.groupBy("u").agg(F.min("v").alias("low"))
+        links = (links.join(lowest, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+                 .unionByName(lowest.withColumnRenamed("low", "v")).distinct().checkpoint())
+        before, state = state, _fingerprint(links)
+        if state == before:
+            roots = links.select("v").distinct()
+            return links.select(F.col("u").alias("id"), F.col("v").alias("root")).unionByName(
+                roots.select(F.col("v").alias("id"), F.col("v").alias("root")))
+
+
+def _fingerprint(links: DataFrame) -> tuple[int, int | None]:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest labelled vertex of its component.
 
     ``vertices`` has ``id`` and ``is_name``; only vertices with ``is_name``
-    may give their id as a label (key vertices carry labels but never start
-    one).  ``edges`` has ``src`` and ``dst`` and is used in both directions.
-    Returns ``(id, component)`` for the labelled vertices.
+    may give their id as a label (key vertices connect names but never name
+    a component).  ``edges`` has ``src`` and ``dst`` and is used in both
+    directions.  Returns ``(id, component)`` for the labelled vertices.
     """
-    checkpoint_root(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = vertices.select("id", F.when(F.col("is_name"), F.col("id")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        sent = (both.join(labels.where(F.col("label").isNotNull()), both.src == labels.id)
-                .select(F.col("dst").alias("id"), "label"))
-        new = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "id")
-                   .where(~F.col("n.label").eqNullSafe(F.col("o.label"))).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    named = vertices.where("is_name").select("id")
-    return named.join(labels, "id").select("id", F.col("label").alias("component"))
+    named = (vertices.where("is_name").select("id").join(component_roots(edges), "id", "left")
+             .select("id", F.coalesce("root", "id").alias("root")))
+    labels = named.groupBy("root").agg(F.min("id").alias("component"))
+    return named.join(labels, "root").select("id", "component")
