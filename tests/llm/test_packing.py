@@ -6,22 +6,23 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from feedstar.llm.packing import TOKENIZER_FILE, TextEncoder, pack, packing_plan, token_pieces
+from feedstar.llm.packing import RANKS_FILE, TOKENIZER_FILE, TextEncoder, pack, packing_plan, token_pieces
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+PATHS = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER_FILE, RANKS_FILE)]
 
 
 @pytest.fixture(scope="module")
 def encoder():
-    with open(PATH, encoding="utf-8") as file:
-        return TextEncoder(file.read())
+    with open(PATHS[0], encoding="utf-8") as definition, open(PATHS[1], encoding="ascii") as ranks:
+        return TextEncoder(definition.read(), ranks.read())
 
 
-@given(st.lists(st.sampled_from(["word", " ", "  ", "\n", "\t", "don't", "é", "12", ", ", " ", " ", "\x1c", "\x85", "<|endoftext|>", "日本", "!"]),
+@settings(max_examples=1000)
+@given(st.lists(st.sampled_from(["word", " ", "  ", "\n", "\t", "don't", "é", "12", ", ", " ", " ", "\x1c", "\x85", "<|endoftext|>", "日本", "!", "\xa0", "\u2003", "²", "a\x85b", "a\xa0b", "a\x1cb", "_", "l'été", "🙂"]),
                 max_size=12).map("".join))
 def test_runs_encode_like_whole_texts(encoder, text):
     assert encoder(text) == encoder.whole(text)
@@ -54,8 +55,8 @@ def test_pieces_of_odd_rows_pack_without_gaps(spark):
     long = "a long text, " * 3000
     rows = [(1, None), (2, ""), (3, long), (3, long), (None, "no id"), (4, "word " * 400), (5, "tie"), (6, "tie")]
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, length int, ids string").repartition(3)
-    packed = pack(token_pieces(docs, PATH)).collect()
-    tokenizer, texts = Tokenizer.from_file(PATH), {r[0]: r[1] for r in rows}
+    packed = pack(token_pieces(docs, *PATHS)).collect()
+    tokenizer, texts = Tokenizer.from_file(PATHS[0]), {r[0]: r[1] for r in rows}
     places = defaultdict(list)
     for r in packed:
         ids = [*tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 2]
@@ -70,4 +71,4 @@ def test_pieces_of_odd_rows_pack_without_gaps(spark):
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert pack(token_pieces(docs, PATH, with_ids=False)).count() == 0
+    assert pack(token_pieces(docs, *PATHS, with_ids=False)).count() == 0
