@@ -39,9 +39,12 @@ def payload_digest(payload: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-                  min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
+                  min_revisit_bytes: int = MIN_REVISIT_BYTES, compression: str = "gzip") -> None:
     """Write one record for each row of ``pages`` to archive files under ``path``.
 
+    Compressed files take a third of the space; uncompressed ones (``"none"``)
+    can be read in several splits each.
+
     A NULL payload is empty.  Line breaks in addresses are escaped.  Rows
     that share both id and payload are all responses or all revisits; a row
     without an id is always a response.  Other columns are ignored.
@@ -66,7 +69,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
         line("Content-Type", F.lit("application/http;msgtype=response")),
         F.lit("Content-Length: "), F.octet_length("block"), F.lit(BLANK), "block")
     joined = rows.join(shared, "digest", "left").withColumn("block", block)
-    joined.select(record.alias("value")).write.option("lineSep", BLANK).option("compression", "none").text(path)
+    joined.select(record.alias("value")).write.option("lineSep", BLANK).option("compression", compression).text(path)
 
 
 def _field(head: str, name: str) -> Column:

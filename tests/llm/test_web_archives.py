@@ -4,6 +4,7 @@ import base64
 import hashlib
 
 import numpy as np
+import pytest
 
 from feedstar.llm.web_archives import BLANK, VERSION_LINE, archived_pages, reachable, read_archive, write_archive
 
@@ -15,18 +16,20 @@ def digest(text):
     return base64.b32encode(hashlib.sha1((text or "").encode()).digest()).decode()
 
 
-def test_round_trip_of_odd_pages(spark, tmp_path):
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_round_trip_of_odd_pages(spark, tmp_path, compression):
     payloads = [None, "", "<p>é</p>", "<p>é</p>", INNER, INNER * 3 + "end", VERSION_LINE, f"a{VERSION_LINE}{VERSION_LINE}b", "WWARC/1.0\r",
                 BLANK, "long " * 100_000 + INNER, "<p>é</p>", *[f"page {i} {INNER if i % 3 else ''}" for i in range(400)]]
     pages = spark.createDataFrame([(i, f"http://x/{i}\r\nX: é", p, "x", 1) for i, p in enumerate(payloads)],
                                   "page_id long, url string, html string, digest string, bytes int")
-    pages.repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
+    write_archive(pages.repartition(3), f"{tmp_path}/archive", compression=compression)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
-        got = {r.page_id: tuple(r)[1:] for r in archived_pages(spark, str(tmp_path)).collect()}
+        rows = read_archive(spark, f"{tmp_path}/archive").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {int(r.record_id): (r.payload_bytes, r.payload_digest, r.record_type, int(r.refers_to) if r.refers_to else None) for r in rows}
     largest = {digest(p): i for i, p in enumerate(payloads)}
     assert got == {i: (len((p or "").encode()), digest(p), "response" if largest[digest(p)] == i else "revisit",
                        None if largest[digest(p)] == i else largest[digest(p)]) for i, p in enumerate(payloads)}
@@ -47,3 +50,9 @@ def test_only_the_chain_from_the_start_is_reachable():
     begin, successor = np.array([0, 4, 10, 15, 20]), np.array([10, 20, 20, -1, 30])
     assert reachable(begin, successor).tolist() == [0, 2, 4]
     assert reachable(begin + 1, successor).tolist() == []
+
+
+def test_pages_table(spark, tmp_path):
+    spark.createDataFrame([(1, "u", "x"), (4, "v", "x")], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert sorted(tuple(r) for r in archived_pages(spark, str(tmp_path)).collect()) == [
+        (1, 1, digest("x"), "revisit", 4), (4, 1, digest("x"), "response", None)]
