@@ -19,12 +19,10 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from ..operators.components import component_roots
 from ..sources.tables import read_table
@@ -60,14 +58,14 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.int64)[0])
 
 
-def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """:func:`simhash` of a text column."""
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``(id, print)``: the id and :func:`simhash` of every row."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = pa.array([simhash(text.as_py(), shingle_words) for text in batch.column(1)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), prints], ["id", "print"])
 
-    @pandas_udf("bigint")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
-
-    return hashed(text)
+    return docs.select(id_col, text_col).mapInArrow(hashed, f"id {docs.schema[id_col].dataType.simpleString()}, print bigint")
 
 
 def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -143,7 +141,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "fingerprints")
-    docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")).write.parquet(path)
+    fingerprints(docs, id_col, text_col, shingle_words).write.parquet(path)
     marked = spark.read.parquet(path)
     prints = marked.groupBy("print").agg(F.min("id").alias("first"))
     roots = component_roots(similar_fingerprints(prints.select("print"), max_bits))
