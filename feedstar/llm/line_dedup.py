@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from ..workspace import scratch_path
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -50,7 +51,10 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
              .select("id", "version", "position", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")))
     shared = (lines.groupBy("h1", "h2").agg(F.count_distinct("id").alias("documents"), F.max("id").alias("keeper"))
               .where(F.col("documents") >= min_documents).select("h1", "h2", "keeper"))
-    dropped = (lines.join(shared, ["h1", "h2"]).where(F.col("id") != F.col("keeper"))
+    # Read back from storage, the shared lines meet all lines in a join whose hot keys Spark can split.
+    path = scratch_path(docs.sparkSession, "shared-lines")
+    shared.write.parquet(path)
+    dropped = (lines.join(docs.sparkSession.read.parquet(path), ["h1", "h2"]).where(F.col("id") != F.col("keeper"))
                .groupBy("id", "version").agg(F.collect_set("position").alias("dropped")))
     # The one-element array evaluates the split once, however many positions are looked up in it.
     kept = F.transform(F.array(F.split("text", "\n", -1)), lambda all_lines: F.array_join(F.transform(
