@@ -22,8 +22,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_accents(c: Column | str) -> Column:
-    """Replace accented letters by their base letter (``São`` -> ``Sao``)."""
-    return F.translate(_col(c), ACCENTED, UNACCENTED)
+    """Replace accented letters by their base letter (``São`` -> ``Sao``), also where the accent is a character of its own."""
+    return F.regexp_replace(F.translate(_col(c), ACCENTED, UNACCENTED), r"\p{M}+", "")
 
 
 # White-space characters, as matched by ``\s`` in Spark's regular expressions.

@@ -26,7 +26,7 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Per key, the ``values`` of the row that comes last by ``order``.
 
     Implemented as ``max`` over a struct whose leading fields are the
-    ordering columns: a single hash aggregation with a map-side partial
+    ordering columns: a single aggregation with a map-side partial
     step, so a key holding a large share of the rows is reduced on every
     executor before the shuffle instead of being gathered into one task.
     Ties on ``order`` are broken by the values themselves.

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ..functions import normal_name
 from ..operators.components import connected_components, one_edit_links
+from ..operators.lines import distinct_lines
 from ..sources.tables import read_table
 from . import sql_text as S
+from .cases import type_cases
 
 REPORT_ORDER = ["ts_recebimento", "nm_arquivo", "nr_linha"]
 
@@ -61,6 +63,36 @@ def capacity_report_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("vl").isNull() | (F.col("vl") <= 0), 1)).alias("qt_sem_capacidade"))
 
 
+def capacity_in_force(feed: DataFrame) -> DataFrame:
+    """``(dia, capacidade, qt_laboratorios)`` for each day on which a report changed the network's capacity.
+
+    A laboratory keeps its last reported capacity until a later report lists
+    it again; only positive capacities count.  Each report is turned into the
+    difference it makes, so the running sum goes over days, not laboratories.
+    """
+    packed = F.struct(*[F.col(c) for c in REPORT_ORDER], F.col("vl_capacidade_nominal"))
+    daily = with_laboratory(feed).groupBy("laboratorio", F.to_date("ts_recebimento").alias("dia")).agg(F.max(packed).alias("last"))
+    value = F.greatest(F.coalesce("last.vl_capacidade_nominal", F.lit(0)), F.lit(0)).cast("bigint")
+    before = F.coalesce(F.lag("vl").over(Window.partitionBy("laboratorio").orderBy("dia")), F.lit(0))
+    steps = daily.select("laboratorio", "dia", value.alias("vl")).select(
+        "dia", (F.col("vl") - before).alias("mais"), ((F.col("vl") > 0).cast("int") - (before > 0).cast("int")).alias("labs"))
+    changes = steps.groupBy("dia").agg(F.sum("mais").alias("mais"), F.sum("labs").alias("labs"))
+    until = Window.orderBy("dia")  # one row per day
+    return changes.select("dia", F.sum("mais").over(until).alias("capacidade"), F.sum("labs").over(until).alias("qt_laboratorios"))
+
+
+def testing_capacity_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases that begin each day next to the testing capacity in force on that day."""
+    typed = type_cases(read_table(spark, tables_dir, "case_records")).where(F.col("dt_inicio_sintomas").isNotNull())
+    cases = distinct_lines(typed).groupBy(F.col("dt_inicio_sintomas").alias("dia")).agg(F.count(F.lit(1)).alias("qt_casos"))
+    days = cases.join(capacity_in_force(read_table(spark, tables_dir, "capacity_feed")), "dia", "full")
+    until = Window.orderBy("dia")  # one row per day
+    force = lambda c: F.coalesce(F.last(c, ignorenulls=True).over(until), F.lit(0)).cast("bigint").alias(c)
+    filled = days.select("dia", "qt_casos", force("capacidade"), force("qt_laboratorios")).where(F.col("qt_casos").isNotNull())
+    return filled.select(F.col("dia").alias("dt_inicio_sintomas"), "qt_casos", "capacidade", "qt_laboratorios",
+                         F.when(F.col("capacidade") > 0, F.col("qt_casos") / F.col("capacidade")).alias("uso"))
+
+
 def capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each change of a laboratory's capacity against its previous non-NULL report.
 
@@ -126,3 +158,13 @@ LAB_NAME_RESOLUTION_SQL = (
     f"r(s, d) AS (SELECT s, d FROM e UNION SELECT r.s, e.d FROM r JOIN e ON r.d = e.s) "
     f"SELECT raw.nm_laboratorio, raw.laboratorio, g.grupo FROM raw JOIN "
     f"(SELECT s, min(d) AS grupo FROM r GROUP BY s) g ON raw.laboratorio = g.s")
+
+TESTING_CAPACITY_PRESSURE_SQL = (
+    f"WITH days AS (SELECT dt_inicio_sintomas, count(*) AS qt_casos FROM ({S.distinct_typed_cases()}) "
+    f"WHERE dt_inicio_sintomas IS NOT NULL GROUP BY 1), "
+    f"force AS (SELECT dt_inicio_sintomas, laboratorio, arg_max(struct_pack(v := vl_capacidade_nominal), "
+    f"(ts_recebimento, nm_arquivo, nr_linha)).v AS vl FROM days JOIN ({S.laboratories()}) "
+    f"ON CAST(ts_recebimento AS DATE) <= dt_inicio_sintomas GROUP BY 1, 2), "
+    f"total AS (SELECT dt_inicio_sintomas, sum(vl) AS capacidade, count(*) AS labs FROM force WHERE vl > 0 GROUP BY 1) "
+    f"SELECT dt_inicio_sintomas, qt_casos, CAST(coalesce(capacidade, 0) AS BIGINT) AS capacidade, "
+    f"coalesce(labs, 0) AS qt_laboratorios, qt_casos / capacidade AS uso FROM days LEFT JOIN total USING (dt_inicio_sintomas)")

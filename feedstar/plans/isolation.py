@@ -158,12 +158,6 @@ def isolation_daily_weighted_mean(spark: SparkSession, tables_dir: str) -> DataF
         F.count_distinct("cd_municipio_ibge").alias("qt_municipios"))
 
 
-def fact_with_lookup(silver: DataFrame, dim: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Distinct silver rows with only the municipality key looked up (no fact key)."""
-    return lookup_key(silver.select(*SILVER_COLUMNS).dropDuplicates(), dim, MUNICIPALITY_ATTRS,
-                      "sk_municipio", null_safe=null_safe)
-
-
 # --- reference SQL (DuckDB, raw tables as views) --------------------------
 
 READING_DATE_PARSE_SQL = (

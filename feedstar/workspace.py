@@ -18,7 +18,8 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up first in local mode if absent."""
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    # Spark names a local folder by its address; callers also write there with plain paths.
+    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() or "").removeprefix("file:")
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
@@ -27,7 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="feedstar-checkpoints-")
     sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    return root
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
