@@ -65,7 +65,7 @@ def partition_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame
     write_layer(feed, path, partition_by=["ds_municipio"])
     schema = T.StructType([f for f in feed.schema.fields if f.name != "ds_municipio"]
                           + [T.StructField("ds_municipio", T.StringType())])
-    back = read_layer(spark, path, schema=schema)
+    back = read_layer(spark, path, schema=schema, text_partitions=["ds_municipio"])
     return back.groupBy("ds_municipio").agg(F.count(F.lit(1)).alias("qt_linhas"))
 
 

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+#: Stands for an empty text in folder names, where Spark cannot tell it from NULL.
+EMPTY_TEXT = "\u0001"
+
 
 def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                 max_records: int | None = None, format: str = "parquet",
@@ -25,13 +28,16 @@ def write_layer(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     """Write ``df`` to ``path`` and return the number of rows written.
 
     ``partition_by`` gives one folder per value combination (NULL values go
-    to Spark's default-partition folder and read back as NULL);
+    to Spark's default-partition folder and read back as NULL, and empty
+    texts come back if :func:`read_layer` is told the columns);
     ``max_records`` caps the rows of every data file.  The row count is
     read back from the written files; for Parquet that touches only the
     file footers.
     """
     out = df
     if partition_by:
+        texts = [c for c in partition_by if df.schema[c].dataType.simpleString() == "string"]
+        out = out.withColumns({c: F.when(F.col(c) == "", EMPTY_TEXT).otherwise(F.col(c)) for c in texts})
         out = out.hint("rebalance", *partition_by)
     writer = out.write.format(format).mode(mode)
     if max_records:
@@ -72,9 +78,9 @@ def write_snapshot(df: DataFrame, path: str, format: str = "parquet",
     return write_layer(df, path, partition_by=partition_by, max_records=max_records, format=format)
 
 
-def read_layer(spark, path: str, format: str = "parquet", schema=None) -> DataFrame:
-    """Read a layer back, restoring partition columns from folder names."""
+def read_layer(spark, path: str, format: str = "parquet", schema=None, text_partitions: Sequence[str] = ()) -> DataFrame:
+    """Read a layer back, restoring partition columns from folder names; ``text_partitions`` may hold empty texts."""
     reader = spark.read.format(format)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(path).withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in text_partitions})
