@@ -1,16 +1,18 @@
 """Fingerprints against a direct count, groups against all pairs."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 import xxhash
 
 from feedstar.llm.near_duplicates import linked, near_duplicate_groups, similar_fingerprints, simhash
+from feedstar.operators.components import component_roots
 
 
 def counted(text):
-    words = [w for w in __import__("re").findall("[^\x20\x09-\x0d]+", "".join(c.lower() if c.isascii() else c for c in text or ""))]
+    words = re.findall("[^\x20\x09-\x0d]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
     hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
@@ -49,14 +51,12 @@ def test_tiles_find_every_link():
 
 
 def test_split_buckets_find_every_link(spark):
-    from feedstar.operators.components import component_roots
     prints = near_prints(120)
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     links = similar_fingerprints(spark.createDataFrame([(p,) for p in signed], "print long"), part=7)
     roots = {r.id: r.root for r in component_roots(links).collect()}
     want = smallest_reachable(prints, 3)
     got = [roots.get(p, p) for p in signed]
-    assert {(a == b) for a, b in zip(got, got)} == {True}
     assert [[x == y for y in got] for x in got] == [[x == y for y in want] for x in want]
 
 
