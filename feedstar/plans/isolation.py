@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import complete_date, percent_to_int
-from ..operators.star import build_dimension, build_fact, lookup_key
+from ..operators.star import build_dimension, build_fact
 from ..sinks.layers import read_layer, write_by_month
 from ..sources.tables import read_table
 from ..workspace import scratch_path
