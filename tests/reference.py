@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["isolation_feed", "capacity_feed", "case_records", "srag_districts", "portal_snapshots", "downloads"]
+TABLES = ["isolation_feed", "capacity_feed", "case_records", "srag_districts", "portal_snapshots", "downloads", "municipality_versions"]
 
 
 def _norm(v):
