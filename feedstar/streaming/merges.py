@@ -1,65 +1,77 @@
-"""Per-batch merge rules for tables kept current by :func:`stream_merge`.
+"""Tables kept current by :func:`feedstar.streaming.ingest.stream_merge`.
 
-Each rule takes the stored current version and a batch of new rows and
-returns the next version; applying a batch twice, or splitting the files
-into other batches, gives the same table.
+For each table there is a function that turns a batch into rows to store, one
+that reduces stored and new rows to those that count, and, where the published
+columns differ from the stored ones, a view.  Merging a batch twice, or
+splitting the files into other batches, gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.capacity import REPORT_ORDER, with_laboratory
-from ..plans.readings import dated_readings
+from ..operators.lines import distinct_lines, latest_by
+from ..plans.capacity import latest_capacity, with_laboratory
+from ..plans.readings import ARRIVAL_ORDER, LATEST_COLUMNS, dated_readings, latest_readings
+from .ingest import MONTH
 
 ON_TIME_DAYS = 30
 
 
-def merge_capacity_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest capacity and reports listing it, per normalised laboratory.
+def month_of(c: str) -> Column:
+    return (F.year(c) * 100 + F.month(c)).alias(MONTH)
 
-    The stored version keeps, per laboratory, the latest row as a struct and
-    the set of report names; the set is bounded by the number of reports
-    that list one laboratory.
-    """
-    labs = with_laboratory(batch)
-    packed = F.struct(*[F.col(c) for c in REPORT_ORDER], F.col("vl_capacidade_nominal"))
-    new = labs.groupBy("laboratorio").agg(F.max(packed).alias("last"),
-                                          F.collect_set("nm_arquivo").alias("reports"))
-    both = new if current is None else current.select("laboratorio", "last", "reports").unionByName(new)
-    return both.groupBy("laboratorio").agg(
-        F.max("last").alias("last"), F.array_distinct(F.flatten(F.collect_list("reports"))).alias("reports"))
 
+def current_readings(batch: DataFrame) -> DataFrame:
+    """The last delivered reading per municipality and day of a batch."""
+    return latest_readings(batch).select(*LATEST_COLUMNS, month_of("dt_leitura"))
 
-def capacity_latest_view(state: DataFrame) -> DataFrame:
-    """The published columns of :func:`merge_capacity_latest`'s table."""
-    return state.select("laboratorio", F.col("last.vl_capacidade_nominal").alias("vl_capacidade_nominal"),
-                        F.col("last.ts_recebimento").alias("ts_recebimento"),
-                        F.size("reports").cast("bigint").alias("qt_relatorios"))
 
+def keep_latest_readings(rows: DataFrame) -> DataFrame:
+    """One reading per municipality and day, later deliveries replacing earlier ones."""
+    keys = [MONTH, "cd_municipio_ibge", "dt_leitura"]
+    values = [c for c in LATEST_COLUMNS if c not in keys]
+    return latest_by(rows, keys, ARRIVAL_ORDER, values).select(*LATEST_COLUMNS, MONTH)
+
+
+def reported_capacities(batch: DataFrame) -> DataFrame:
+    """Capacity lines of a batch by normalised laboratory."""
+    return with_laboratory(batch).select("laboratorio", *ARRIVAL_ORDER, "vl_capacidade_nominal", month_of("ts_recebimento"))
+
+
+def keep_last_of_report(rows: DataFrame) -> DataFrame:
+    """The last line per laboratory and report."""
+    last = latest_by(rows, [MONTH, "laboratorio", "nm_arquivo"], ["ts_recebimento", "nr_linha"],
+                     ["ts_recebimento", "nr_linha", "vl_capacidade_nominal"])
+    return last.select(*rows.columns)
 
-def on_time_lines(batch: DataFrame) -> DataFrame:
-    """Distinct dated lines of a batch, flagged on time (arrived at most 30 days after the reading)."""
-    lines = dated_readings(batch).dropDuplicates(["nm_arquivo", "nr_linha"])
-    return lines.withColumn("no_prazo", F.datediff("dt_recebimento", "dt_leitura") <= ON_TIME_DAYS)
 
+def capacity_latest_view(rows: DataFrame) -> DataFrame:
+    """Each laboratory's latest capacity and the number of reports that list it."""
+    return latest_capacity(rows.withColumnRenamed("laboratorio", "nm_laboratorio"))
 
-def merge_daily_mean(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Per reading day: distinct on-time lines with an index, and their index sum.
 
-    Line identities already counted are kept per day so a replayed line is
-    not counted twice; sums and counts give the mean.
+def _with_timeliness(batch: DataFrame) -> DataFrame:
+    on_time = F.datediff("dt_recebimento", "dt_leitura") <= ON_TIME_DAYS
+    return distinct_lines(dated_readings(batch)).withColumn("no_prazo", on_time)
+
+
+def late_lines(batch: DataFrame) -> DataFrame:
+    """Lines that arrived more than 30 days after their reading."""
+    return _with_timeliness(batch).where(~F.col("no_prazo")).drop("no_prazo")
+
+
+def on_time_lines(batch: DataFrame) -> DataFrame:
+    """Lines with an index that arrived at most 30 days after their reading.
+
+    Once deliveries are 30 days past a day, none can add to it, so its month
+    is not rewritten any more.
     """
-    lines = on_time_lines(batch).where(F.col("no_prazo") & F.col("pct").isNotNull()) \
-        .select("dt_leitura", "nm_arquivo", "nr_linha", "pct")
-    if current is not None:
-        lines = current.select("dt_leitura", "nm_arquivo", "nr_linha", "pct").unionByName(lines) \
-            .dropDuplicates(["nm_arquivo", "nr_linha"])
-    return lines
+    return _with_timeliness(batch).where(F.col("no_prazo") & F.col("pct").isNotNull()).select(
+        "dt_leitura", "nm_arquivo", "nr_linha", "pct", month_of("dt_leitura"))
 
 
 def daily_mean_view(lines: DataFrame) -> DataFrame:
-    """The published daily result of :func:`merge_daily_mean`'s table."""
-    return lines.groupBy("dt_leitura").agg(F.count(F.lit(1)).alias("qt_leituras"),
-                                           F.avg("pct").alias("media_pct"))
+    """Number and mean of the on-time readings of each day."""
+    return lines.groupBy("dt_leitura").agg(F.count(F.lit(1)).alias("qt_leituras"), F.avg("pct").alias("media_pct"))
