@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import complete_date, percent_to_int
 from ..operators.star import build_dimension, build_fact
-from ..sinks.layers import read_layer, write_by_month
+from ..sinks.layers import read_layer, write_by_month, write_snapshot
 from ..sources.tables import read_table
 from ..workspace import scratch_path
 from . import sql_text as S
@@ -103,9 +103,11 @@ def isolation_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def municipality_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The municipality dimension with deterministic surrogate keys."""
+    """The municipality dimension with deterministic surrogate keys, written as a snapshot and read back."""
     silver = clean_isolation(read_table(spark, tables_dir, "isolation_feed"))
-    return municipality_dimension_from(silver)
+    path = scratch_path(spark, "dim-municipio")
+    write_snapshot(municipality_dimension_from(silver), path)
+    return read_layer(spark, path)
 
 
 def isolation_fact_build(spark: SparkSession, tables_dir: str) -> DataFrame:

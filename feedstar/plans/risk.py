@@ -49,10 +49,16 @@ def risk_features(typed: DataFrame) -> tuple[DataFrame, list[str]]:
     return out, list(cols)
 
 
-def train_and_score(typed: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Fit on training lines and return ``(nm_arquivo, nr_linha, prob_obito)`` for held-out lines."""
+def train_and_score(typed: DataFrame, folder: str) -> DataFrame:
+    """Fit on training lines and return ``(nm_arquivo, nr_linha, prob_obito)`` for held-out lines.
+
+    The features are written to ``folder`` once, since training reads them
+    many times; the fitted pipeline is saved beside them.
+    """
     confirmed = typed.where((F.col("diagnostico_covid19") == "CONFIRMADO") & F.col("obito").isNotNull())
-    data, names = risk_features(confirmed)
+    features, names = risk_features(distinct_lines(confirmed))
+    features.write.parquet(f"{folder}/features")
+    data = typed.sparkSession.read.parquet(f"{folder}/features")
     held_out = (F.col("nr_linha") % 5) == 0
     train, test = data.where(~held_out), data.where(held_out)
     pipeline = Pipeline(stages=[
@@ -61,8 +67,7 @@ def train_and_score(typed: DataFrame, model_path: str | None = None) -> DataFram
                            elasticNetParam=0.0, standardization=True),
     ])
     model = pipeline.fit(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model.write().save(f"{folder}/model")
     scored = model.transform(test).select(
         "nm_arquivo", "nr_linha", "label", vector_to_array("probability")[1].alias("prob_obito"))
     auc, mean_p, share = held_out_quality(scored)
@@ -97,5 +102,5 @@ def held_out_quality(scored: DataFrame, bins: int = 10_000) -> tuple[float, floa
 
 def death_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of death for each held-out confirmed case line."""
-    typed = type_cases(distinct_lines(read_table(spark, tables_dir, "case_records")))
+    typed = type_cases(read_table(spark, tables_dir, "case_records"))
     return train_and_score(typed, scratch_path(spark, "death-risk-model"))
