@@ -9,6 +9,10 @@ An anchor's strings overlap in one region of text.  Regions that occur twice
 as a whole repeat everywhere.  Others can repeat in part.  The text on either
 side of their anchors is put in suffix order.  Shared prefixes in that order
 tell which strings around an anchor occur elsewhere.
+
+Suffix order needs all regions around one gram in one task.  A gram that stands
+in too many different regions, such as part of a common phrase, is left out of
+it: the strings around it are hashed and counted one by one.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -27,6 +31,8 @@ from .suffixes import suffix_order
 
 LENGTH = 200
 GRAM = 32
+#: Different regions around one gram that a task puts in order.
+MOST_REGIONS = 10_000
 _MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
 _BYTES = np.random.default_rng(8).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -105,13 +111,15 @@ def repeated_strings(texts: list[bytes], before: np.ndarray, more: np.ndarray, s
     return spans
 
 
-def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
+                         most_regions: int = MOST_REGIONS) -> DataFrame:
     """``(id, n_bytes, n_removed, n_spans, kept)`` for each row of ``docs``, under the name of ``id_col`` for the id.
 
     Every byte in a string of ``length`` UTF-8 bytes that begins anywhere else too,
     in the same text or another, is removed; ``kept`` has the others.  All copies
     go, the first included, and repeated rows are copies.  A NULL text is empty.
     ``length`` is at least twice the gram's.  Other columns are ignored.
+    ``most_regions`` bounds what one task compares and does not change the result.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
@@ -126,22 +134,30 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([batch["id"].take(places), batch["version"].take(places), *columns],
                                              ["id", "version", "begin", "before", "more", "gram", "region"])
 
-    alike, same_gram = Window.partitionBy("gram", "region"), Window.partitionBy("gram")
-    counted = (rows.mapInArrow(find, f"id {kind}, version bigint, {ANCHORS}")
-               .withColumns({"alike": F.count(F.lit(1)).over(alike), "all": F.count(F.lit(1)).over(same_gram),
-                             "nth": F.row_number().over(alike.orderBy("begin"))}).where("all > 1"))
-    path = scratch_path(spark, "anchors")
-    counted.where("alike > 1 OR nth = 1").write.parquet(path)
-    shared = spark.read.parquet(path)
-    whole = shared.where("alike > 1").select("id", "version", F.col("begin").alias("start"), (F.col("begin") + F.col("more") + length).alias("end"))
-
+    def stored(table: DataFrame, label: str) -> DataFrame:
+        path = scratch_path(spark, label)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    # Counts are stored before they meet the anchors again, in joins whose hot keys Spark can split.
+    anchored = stored(rows.mapInArrow(find, f"id {kind}, version bigint, {ANCHORS}"), "anchors")
+    grams = anchored.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), (F.min("region") != F.max("region")).alias("mixed"))
+    shared = stored(anchored.join(stored(grams.where("n > 1").select("gram", "mixed"), "grams"), "gram"), "shared-anchors")
+    place = F.xxhash64("id", "version", "begin")
+    regions = stored(shared.where("mixed").groupBy("gram", "region").agg(F.count(F.lit(1)).alias("alike"), F.min(place).alias("first")), "regions")
+    whole = (shared.join(regions.where("alike = 1"), ["gram", "region"], "left_anti")
+             .select("id", "version", F.col("begin").alias("start"), (F.col("begin") + F.col("more") + length).alias("end")))
     # One region of each kind stands for all; a kind that occurs once is the one to be judged.
-    open_regions = shared.where("nth = 1 AND alike < all").groupBy("id", "version").agg(
-        F.collect_list(F.struct("begin", "before", "more", "gram", "alike")).alias("regions"))
+    opened = stored(shared.where("mixed").join(regions, ["gram", "region"]).where(place == F.col("first"))
+                    .select("id", "version", "begin", "before", "more", "gram", "alike"), "open-regions")
+    common = stored(opened.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most_regions).select("gram"), "common-grams")
     same_row = lambda other: rows["id"].eqNullSafe(other["id"]) & (rows["version"] == other["version"])
-    texts = (rows.join(open_regions, same_row(open_regions)).select(rows["id"], rows["version"], "text", F.explode("regions").alias("r"))
-             .select("id", "version", "r.*", F.substring("text", F.col("r.begin") + 1, F.col("r.more") + length).alias("text"))
-             .dropDuplicates(["id", "version", "begin"]))
+
+    def with_text(chosen: DataFrame) -> DataFrame:
+        listed = chosen.groupBy("id", "version").agg(F.collect_list(F.struct("begin", "before", "more", "gram", "alike")).alias("regions"))
+        return (rows.join(listed, same_row(listed)).select(rows["id"], rows["version"], "text", F.explode("regions").alias("r"))
+                .select("id", "version", "r.*", F.substring("text", F.col("r.begin") + 1, F.col("r.more") + length).alias("text"))
+                .dropDuplicates(["id", "version", "begin"]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["gram"]):
@@ -155,7 +171,16 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield from pa.table([own["id"], own["version"], pa.array(begin + start, pa.int32()), pa.array(begin + end, pa.int32())],
                                 ["id", "version", "start", "end"]).combine_chunks().to_batches()
 
-    partly = texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, f"id {kind}, version bigint, start int, end int")
+    partly = (with_text(opened.join(common, "gram", "left_anti")).repartition("gram").sortWithinPartitions("gram")
+              .mapInArrow(compare, f"id {kind}, version bigint, start int, end int"))
+    if not common.isEmpty():
+        around = stored(with_text(opened.join(common, "gram", "left_semi")), "common-regions")
+        strings = around.withColumn("at", F.explode(F.sequence(F.lit(0), "more"))).select(
+            "id", "version", "alike", "gram", (F.col("begin") + F.col("at")).alias("start"),
+            F.xxhash64(F.substring("text", F.col("at") + 1, F.lit(length))).alias("string"))
+        twice = stored(strings.groupBy("gram", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "common-strings")
+        partly = partly.unionByName(strings.where("alike = 1").join(twice, ["gram", "string"])
+                                    .select("id", "version", "start", (F.col("start") + length).alias("end")))
     spans = whole.unionByName(partly).groupBy("id", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,11 +53,11 @@ def made_texts(seed):
     return [*texts, "".join(edited), texts[2][500:], texts[9]]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_removed_bytes_equal_a_direct_search(spark, seed):
+@pytest.mark.parametrize("seed, most_regions", [(1, 10_000), (2, 10_000), (2, 2), (3, 0)])
+def test_removed_bytes_equal_a_direct_search(spark, seed, most_regions):
     texts = made_texts(seed)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, gram string").repartition(3)
-    got = sorted(remove_repeated_text(docs).collect())
+    got = sorted(remove_repeated_text(docs, most_regions=most_regions).collect())
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got] == direct(texts)
 
 
