@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sinks.staging import stage_as_text
-from ..sources.archives import archive_text_lines, file_text_lines, parse_delimited_lines
-from ..sources.files import read_files
+from ..sources.archives import archive_text_lines, parse_delimited_lines
+from ..sources.files import number_lines, read_files, text_splits
 from ..sources.tables import read_table
+from ..streaming.ingest import folder_exists, watch_folder
 from ..workspace import scratch_path
 from .downloads import ISOLATION_FIELDS, recent, with_suffix, workbook_rows
 
@@ -28,16 +29,16 @@ CAPACITY_STAGING = {"Laboratorio": "laboratorio", "Capacidade_Nominal": "capacid
 STAGED_COLUMNS = ["source_path", "member_path", "line_no", *ISOLATION_FIELDS]
 
 
-def parse_isolation_files(files: DataFrame) -> DataFrame:
-    """Text rows of the ``.csv`` files and of the ``.csv`` members of ``.zip`` files in ``files``."""
-    plain = parse_delimited_lines(file_text_lines(with_suffix(files, ".csv").select("path", "content")),
-                                  ISOLATION_FIELDS)
-    plain = plain.select(F.col("path").alias("source_path"), F.lit(None).cast("string").alias("member_path"),
-                         "line_no", *ISOLATION_FIELDS)
-    zipped = parse_delimited_lines(archive_text_lines(with_suffix(files, ".zip").select("path", "content")),
-                                   ISOLATION_FIELDS)
-    zipped = zipped.select(F.col("archive").alias("source_path"), "member_path", "line_no", *ISOLATION_FIELDS)
-    return plain.unionByName(zipped)
+def parse_plain_files(splits: DataFrame) -> DataFrame:
+    """Text rows of plain CSV files, given as :func:`feedstar.sources.files.text_splits`."""
+    return parse_delimited_lines(number_lines(splits), ISOLATION_FIELDS).select(
+        F.col("path").alias("source_path"), F.lit(None).cast("string").alias("member_path"), "line_no", *ISOLATION_FIELDS)
+
+
+def parse_archives(files: DataFrame) -> DataFrame:
+    """Text rows of the ``.csv`` members of the ``.zip`` files in ``files``."""
+    lines = archive_text_lines(with_suffix(files, ".zip").select("path", "content"))
+    return parse_delimited_lines(lines, ISOLATION_FIELDS).select(F.col("archive").alias("source_path"), "member_path", "line_no", *ISOLATION_FIELDS)
 
 
 def stage_deliveries(spark: SparkSession, folder: str, staging: str, as_of: _dt.datetime | F.Column | None = None,
@@ -51,13 +52,24 @@ def stage_deliveries(spark: SparkSession, folder: str, staging: str, as_of: _dt.
     files = read_files(spark, folder)
     moment = as_of if as_of is not None else files.select(F.max("modification_time")).scalar()
     picked = recent(files, moment, seconds)
-    rows = parse_isolation_files(picked)
+    plain = text_splits(spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(folder))
+    rows = parse_plain_files(recent(plain, moment, seconds)).unionByName(parse_archives(picked))
     stage_as_text(rows, ISOLATION_STAGING, f"{staging}/RAW_INDICE_ISOLAMENTO")
     stage_as_text(workbook_rows(picked.select("path", "content")), CAPACITY_STAGING,
                   f"{staging}/RAW_CAPACIDADE_TESTAGEM")
     return rows
 
 
+def watch_deliveries(spark: SparkSession, folder: str, staging: str, checkpoint: str) -> DataFrame:
+    """Stage the isolation rows of the files that appeared in ``folder`` since the last run; returns all rows staged so far."""
+    watch_folder(spark, folder, f"{staging}/kind=csv", f"{checkpoint}/csv", parse_plain_files, suffix=".csv", as_text=True)
+    watch_folder(spark, folder, f"{staging}/kind=zip", f"{checkpoint}/zip", parse_archives, suffix=".zip")
+    schema = ", ".join(f"{c} {'int' if c == 'line_no' else 'string'}" for c in STAGED_COLUMNS)
+    if not folder_exists(spark, staging):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(staging).select(*STAGED_COLUMNS)
+
+
 def capacity_workbook_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Laboratory rows of every capacity workbook download, staged as text and returned."""
     rows = workbook_rows(read_table(spark, tables_dir, "downloads").select("path", "content"))
