@@ -9,18 +9,22 @@ PARAMETERS = [("find", "query", "string", True), ("find", "limit", "integer", Fa
 
 
 @pytest.fixture()
-def link(spark):
+def rows(spark):
     def linked(calls, results):
-        rows = link_tool_calls(
+        return link_tool_calls(
             spark.createDataFrame(calls, "conv_id long, turn int, call_id string, name string, arguments string, after string, up int"
                                   if calls and len(calls[0]) == 7 else
                                   "conv_id long, turn int, call_id string, name string, arguments string, after string"),
             spark.createDataFrame(results, "conv_id long, turn int, call_id string, content string"),
             spark.createDataFrame(PARAMETERS, "name string, parameter string, kind string, required boolean")).collect()
-        return {(r.conv_id, r.call_id): r for r in rows}
     return linked
 
 
+@pytest.fixture()
+def link(rows):
+    return lambda calls, results: {(r.conv_id, r.call_id): r for r in rows(calls, results)}
+
+
 @pytest.mark.parametrize("name, arguments, valid", [
     ("find", '{"query": "x"}', True), ("find", '{"limit": 3, "query": "x"}', True), ("find", '{"limit": "3", "query": "x"}', False),
     ("find", '{"limit": 3}', False), ("find", '{"query": "x", "more": 1}', False), ("find", '{"query": null}', False), ("find", "{}", False),
@@ -30,12 +34,23 @@ def test_arguments_are_checked(link, name, arguments, valid):
     assert link([(1, 1, "a", name, arguments, None)], [])[1, "a"].valid is valid
 
 
-def test_results_join_by_identifier_and_json_is_canonical(link):
-    found = link([(1, 1, "a", "find", '{ "query":"é",  "limit":1}', None), (2, 1, "a", "find", "{", None), (1, 1, None, "find", "{}", None)],
+def test_results_join_by_identifier_and_json_is_canonical(rows):
+    found = rows([(1, 1, "a", "find", '{ "query":"é",  "limit":1}', None), (2, 1, "a", "find", "{", None), (1, 1, None, "find", "{}", None)],
                  [(1, 2, "a", "first"), (1, 3, "a", "later"), (3, 1, "a", "no call"), (1, 2, None, "no id")])
-    assert {k: (r.answered, r.json) for k, r in found.items()} == {
-        (1, "a"): (True, '{"arguments":{"limit":1,"query":"é"},"id":"a","name":"find","result":"first"}'),
-        (2, "a"): (False, '{"id":"a","name":"find"}')}
+    assert sorted((r.conv_id, r.turn or 0, r.result_turn or 0, r.answered, r.json) for r in found) == [
+        (1, 0, 2, False, '{"result":"no id"}'),
+        (1, 1, 0, False, '{"arguments":{},"name":"find"}'),
+        (1, 1, 2, True, '{"arguments":{"limit":1,"query":"é"},"id":"a","name":"find","result":"first"}'),
+        (1, 1, 3, True, '{"id":"a","result":"later"}'),
+        (2, 1, 0, False, '{"id":"a","name":"find"}'),
+        (3, 0, 1, False, '{"id":"a","result":"no call"}')]
+
+
+def test_identifiers_used_again_keep_every_call_with_its_own_result(rows):
+    calls = [(1, turn, "call_0", "sum", f'{{"values":[{turn}]}}', "call_0" if turn > 1 else None) for turn in (5, 1, 3)]
+    found = rows(calls, [(1, 6, "call_0", "five"), (1, 2, "call_0", "one"), (1, 0, "call_0", "too early"), (1, 7, "call_0", "more")])
+    assert sorted((r.turn or 0, r.result_turn or 0, r.depth, r.answered, r.valid) for r in found) == [
+        (0, 0, None, False, None), (1, 2, 0, True, True), (3, 0, 1, False, True), (5, 6, 2, True, True), (5, 7, None, True, None)]
 
 
 def test_calls_come_after_what_they_use(link):
