@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept and returns those
-it keeps, with the same columns.  The last one returns where every piece of
-every document goes in the training sequences.
+it keeps, with the same columns.  The last one returns the token ids of
+every piece of every document and where they go in the training sequences.
 
 ``run(spark, tables_dir)`` applies all stages to the table ``documents``.
 """
@@ -57,9 +57,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training sequence and offset of every piece of every document."""
+    """The token ids, training sequence and offset of every piece of every document."""
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER_FILE, RANKS_FILE)]
-    return pack(token_pieces(docs, *paths, with_ids=False))
+    return pack(token_pieces(docs, *paths))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

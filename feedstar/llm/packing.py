@@ -41,6 +41,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs between spaces whose token ids a task remembers.
 REMEMBERED = 500_000
+#: Pieces that a task hands on at once, which bounds the memory that their ids take.
+PIECES_AT_ONCE = 4096
 
 
 class TextEncoder:
@@ -90,17 +92,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, ranks_path: str, id_col:
     definition and as ranks.  The driver reads both and sends them to the tasks.
     Only the first piece of a document may be shorter.  A NULL text is empty and
     gives its end token alone.  Columns: the id, ``piece`` (from 0), ``start``,
-    ``length``, ``ids_crc32`` (of the ids as little-endian 32-bit numbers) and,
-    with ``with_ids``, ``ids``.  ``task`` and ``nth`` number the pieces of one
-    length within a task.  Repeated rows give repeated pieces; other columns
-    are ignored.
+    ``length``, ``ids_crc32`` and, with ``with_ids``, ``ids``: the token ids as
+    little-endian unsigned 32-bit numbers, of which the checksum is taken.
+    ``task`` and ``nth`` number the pieces of one length within a task.
+    Repeated rows give repeated pieces; other columns are ignored.
     """
     with open(tokenizer_path, encoding="utf-8") as definition, open(ranks_path, encoding="ascii") as ranks:
         vocabulary = docs.sparkSession.sparkContext.broadcast((definition.read(), ranks.read()))
     fields = [T.StructField("id", docs.schema[id_col].dataType)] + [T.StructField(n, T.LongType()) for n in
               ("piece", "start", "length", "ids_crc32", "task", "nth")]
     if with_ids:
-        fields.append(T.StructField("ids", T.ArrayType(T.LongType())))
+        fields.append(T.StructField("ids", T.BinaryType()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = TextEncoder(*vocabulary.value), np.array([end_id], "<u4").tobytes()
@@ -118,11 +120,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, ranks_path: str, id_col:
                     seen[stop - start] += 1
                     places.append(place)
                     if with_ids:
-                        ids.append(np.frombuffer(own, "<u4").astype(np.int64))
-            if rows:
-                columns = [batch.column(0).take(pa.array(places))] + [pa.array(c, pa.int64()) for c in zip(*rows)]
-                yield pa.RecordBatch.from_arrays(columns + ([pa.array(ids, pa.list_(pa.int64()))] if with_ids else []),
-                                                 [f.name for f in fields])
+                        ids.append(own)
+                if len(rows) >= PIECES_AT_ONCE or place + 1 == batch.num_rows:
+                    columns = [batch.column(0).take(pa.array(places))] + [pa.array(c, pa.int64()) for c in zip(*rows)]
+                    yield pa.RecordBatch.from_arrays(columns + ([pa.array(ids, pa.binary())] if with_ids else []),
+                                                     [f.name for f in fields])
+                    rows, places, ids = [], [], []
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(cut, T.StructType(fields)).withColumnRenamed("id", id_col)
 
@@ -192,9 +195,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     pieces = spark.read.parquet(path)
     counts = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    plan = packing_plan({r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()},
-                        capacity)
+    # Spark knows the size of a written table, and does not shuffle the pieces to join them with a small one.
+    path = scratch_path(spark, "piece-counts")
+    counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).write.parquet(path)
+    counts = spark.read.parquet(path)
+    plan = packing_plan({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
     lengths, firsts, _, sequences, offsets = np.array(sorted(plan), np.int64).reshape(-1, 5).T
 
     @pandas_udf("sequence_id bigint, offset bigint")
@@ -206,11 +211,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             found[rows] = lo + np.searchsorted(firsts[lo:hi], number[rows].to_numpy(), "right") - 1
         return pd.DataFrame({"sequence_id": sequences[found] + number.to_numpy() - firsts[found], "offset": offsets[found]})
 
-    placed = pieces.join(before, ["length", "task"]).withColumn("place", place("length", F.col("nth") + F.col("before")))
+    placed = pieces.join(counts.drop("n"), ["length", "task"]).withColumn("place", place("length", F.col("nth") + F.col("before")))
     return placed.select(*[c for c in pieces.columns if c not in ("task", "nth")], "place.*")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The training sequence and place of every piece of every document, with as few sequences as the plan finds."""
+    """The token ids, training sequence and place of every piece of every document, with as few sequences as the plan finds."""
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER_FILE, RANKS_FILE)]
-    return pack(token_pieces(read_table(spark, tables_dir, "documents"), *paths, with_ids=False))
+    return pack(token_pieces(read_table(spark, tables_dir, "documents"), *paths))

@@ -1,9 +1,14 @@
 """Every stage on a small table whose documents are each made for one decision."""
 
+import os
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from corpus_pipeline import STAGES, run
+from feedstar.llm.packing import TOKENIZER_FILE
 
 NOTICE = "A notice of more than forty characters under every page"
 PASSAGE = "this passage of the benchmark has more than ten words to be found by"
@@ -45,6 +50,9 @@ def test_run_packs_what_is_left(spark, tables):
     packed = run(spark, tables)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {*range(1, 9), 20, 50, None}
     assert packed.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
+    pieces = {(r.doc_id, r.piece): np.frombuffer(r.ids, "<u4") for r in packed.collect()}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    assert tokenizer.decode(pieces[1, 0][:-1].tolist()) == prose(1)
 
 
 def test_empty_tables_pass_through(spark, tables, tmp_path_factory):

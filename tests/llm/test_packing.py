@@ -60,8 +60,8 @@ def test_pieces_of_odd_rows_pack_without_gaps(spark):
     places = defaultdict(list)
     for r in packed:
         ids = [*tokenizer.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 2]
-        assert r.ids == ids[r.start:r.start + r.length]
-        assert r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+        assert np.frombuffer(r.ids, "<u4").tolist() == ids[r.start:r.start + r.length]
+        assert r.ids_crc32 == zlib.crc32(r.ids)
         assert r.length == 1024 or r.piece == 0
         places[r.sequence_id].append((r.offset, r.length))
     for own in places.values():
