@@ -14,6 +14,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Folders given out by this process.
+_given: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up first in local mode if absent."""
@@ -34,4 +37,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    _given.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`scratch_path` gave out in this process and that no later step reads; an error for any other."""
+    _given.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
