@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from ..workspace import scratch_path
+from ..workspace import remove_scratch, scratch_path
 from .groups import whole_groups
 from .suffixes import suffix_order
 
@@ -134,23 +134,27 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.RecordBatch.from_arrays([batch["id"].take(places), batch["version"].take(places), *columns],
                                              ["id", "version", "begin", "before", "more", "gram", "region"])
 
-    def stored(table: DataFrame, label: str) -> DataFrame:
+    def stored(table: DataFrame, label: str) -> tuple[DataFrame, str]:
         path = scratch_path(spark, label)
         table.write.parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.parquet(path), path
 
     # Counts are stored before they meet the anchors again, in joins whose hot keys Spark can split.
-    anchored = stored(rows.mapInArrow(find, f"id {kind}, version bigint, {ANCHORS}"), "anchors")
-    grams = anchored.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), (F.min("region") != F.max("region")).alias("mixed"))
-    shared = stored(anchored.join(stored(grams.where("n > 1").select("gram", "mixed"), "grams"), "gram"), "shared-anchors")
+    anchored, anchors_path = stored(rows.mapInArrow(find, f"id {kind}, version bigint, {ANCHORS}"), "anchors")
     place = F.xxhash64("id", "version", "begin")
-    regions = stored(shared.where("mixed").groupBy("gram", "region").agg(F.count(F.lit(1)).alias("alike"), F.min(place).alias("first")), "regions")
-    whole = (shared.join(regions.where("alike = 1"), ["gram", "region"], "left_anti")
-             .select("id", "version", F.col("begin").alias("start"), (F.col("begin") + F.col("more") + length).alias("end")))
+    regions, regions_path = stored(anchored.groupBy("gram", "region").agg(F.count(F.lit(1)).alias("alike"), F.min(place).alias("first")), "regions")
+    grams, grams_path = stored(regions.groupBy("gram").agg(F.sum("alike").alias("n"), F.count(F.lit(1)).alias("kinds")).where("n > 1")
+                               .select("gram", (F.col("kinds") > 1).alias("mixed")), "grams")
+    kinds, kinds_path = stored(regions.join(grams, "gram").where("mixed OR alike > 1"), "shared-regions")
+    shared, _ = stored(anchored.join(kinds, ["gram", "region"])
+                       .select("id", "version", "begin", "before", "more", "gram", "alike", (F.col("mixed") & (place == F.col("first"))).alias("opens")), "shared-anchors")
+    for path in (anchors_path, regions_path, grams_path, kinds_path):
+        remove_scratch(spark, path)
+    # A region that occurs twice repeats everywhere.
+    whole = shared.where("alike > 1").select("id", "version", F.col("begin").alias("start"), (F.col("begin") + F.col("more") + length).alias("end"))
     # One region of each kind stands for all; a kind that occurs once is the one to be judged.
-    opened = stored(shared.where("mixed").join(regions, ["gram", "region"]).where(place == F.col("first"))
-                    .select("id", "version", "begin", "before", "more", "gram", "alike"), "open-regions")
-    common = stored(opened.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most_regions).select("gram"), "common-grams")
+    opened = shared.where("opens").drop("opens")
+    common, _ = stored(opened.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most_regions).select("gram"), "common-grams")
     same_row = lambda other: rows["id"].eqNullSafe(other["id"]) & (rows["version"] == other["version"])
 
     def with_text(chosen: DataFrame) -> DataFrame:
@@ -174,11 +178,11 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     partly = (with_text(opened.join(common, "gram", "left_anti")).repartition("gram").sortWithinPartitions("gram")
               .mapInArrow(compare, f"id {kind}, version bigint, start int, end int"))
     if not common.isEmpty():
-        around = stored(with_text(opened.join(common, "gram", "left_semi")), "common-regions")
+        around, _ = stored(with_text(opened.join(common, "gram", "left_semi")), "common-regions")
         strings = around.withColumn("at", F.explode(F.sequence(F.lit(0), "more"))).select(
             "id", "version", "alike", "gram", (F.col("begin") + F.col("at")).alias("start"),
             F.xxhash64(F.substring("text", F.col("at") + 1, F.lit(length))).alias("string"))
-        twice = stored(strings.groupBy("gram", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "common-strings")
+        twice, _ = stored(strings.groupBy("gram", "string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "common-strings")
         partly = partly.unionByName(strings.where("alike = 1").join(twice, ["gram", "string"])
                                     .select("id", "version", "start", (F.col("start") + length).alias("end")))
     spans = whole.unionByName(partly).groupBy("id", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
