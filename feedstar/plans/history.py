@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import trim_space
+from ..operators.keys import with_surrogate_key
 from ..sinks.layers import read_layer, write_snapshot
 from ..sources.tables import read_table
 from ..workspace import scratch_path
 from . import sql_text as S
-from .readings import ARRIVAL_ORDER, dated_readings
+from .readings import ARRIVAL_ORDER, ISOLATION_LATEST_READING_SQL, dated_readings, latest_readings
 
 HISTORY_COLUMNS = ["cd_municipio_ibge", "ds_municipio", "ds_uf", "qtd_populacao_estimada", "valido_de", "valido_ate", "atual"]
 _ATTRS = ["ds_municipio", "ds_uf", "qtd_populacao_estimada"]
@@ -73,6 +74,30 @@ def isolation_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_layer(spark, path)
 
 
+def key_by_version(readings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Readings with the key ``sk_versao`` of their municipality's version on their day; NULL if there is none.
+
+    Where periods overlap, the version that began last counts.  A code has few
+    versions, so joining by code does not multiply the readings much.
+    """
+    r, v = readings.alias("r"), versions.alias("v")
+    on = ((F.col("r.cd_municipio_ibge") == F.col("v.cd_municipio_ibge")) & (F.col("r.dt_leitura") >= F.col("v.valido_de"))
+          & (F.col("v.valido_ate").isNull() | (F.col("r.dt_leitura") <= F.col("v.valido_ate"))))
+    found = r.join(v, on, "left").groupBy("r.cd_municipio_ibge", "r.dt_leitura", "r.pct_indice_isolamento").agg(
+        F.max_by("v.sk_versao", F.struct("v.valido_de", "v.sk_versao")).alias("sk_versao"))
+    return found.select("cd_municipio_ibge", "dt_leitura", F.year("dt_leitura").alias("ano"), F.month("dt_leitura").alias("mes"), "pct_indice_isolamento", "sk_versao")
+
+
+def isolation_history_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current readings keyed to the municipality version of their day, next to the stored versions they refer to."""
+    feed, lake = read_table(spark, tables_dir, "isolation_feed"), scratch_path(spark, "history-star")
+    merged = merge_history(read_table(spark, tables_dir, "municipality_versions"), feed)
+    write_snapshot(with_surrogate_key(merged, "sk_versao", ["cd_municipio_ibge", "valido_de"]), f"{lake}/gold/dim_municipio_versao")
+    fact = key_by_version(latest_readings(feed), read_layer(spark, f"{lake}/gold/dim_municipio_versao"))
+    write_snapshot(fact, f"{lake}/gold/fato_leitura", partition_by=["ano", "mes"], max_records=50_000)
+    return read_layer(spark, f"{lake}/gold/fato_leitura").select(*fact.columns)
+
+
 # --- reference SQL (DuckDB, raw tables as views) --------------------------
 
 ISOLATION_HISTORY_MERGE_SQL = f"""
@@ -109,3 +134,11 @@ LEFT JOIN ends e ON s.cd_municipio_ibge = e.code
 UNION ALL
 SELECT code, nome, uf, pop, de, nxt - 1, nxt IS NULL FROM opened
 """
+
+ISOLATION_HISTORY_STAR_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER (ORDER BY cd_municipio_ibge, valido_de) AS sk FROM ({ISOLATION_HISTORY_MERGE_SQL}))
+SELECT cd_municipio_ibge, dt_leitura, CAST(year(dt_leitura) AS INTEGER) AS ano, CAST(month(dt_leitura) AS INTEGER) AS mes, pct_indice_isolamento,
+       (SELECT arg_max(sk, valido_de) FROM v WHERE v.cd_municipio_ibge = r.cd_municipio_ibge AND r.dt_leitura >= valido_de
+        AND r.dt_leitura <= coalesce(valido_ate, DATE '9999-12-31')) AS sk_versao
+FROM ({ISOLATION_LATEST_READING_SQL}) r
+"""

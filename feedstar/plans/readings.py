@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import percent_to_int, with_date_from_arrival, trim_space, weekday_name, written_weekday
+from ..functions import complete_date, percent_to_int, with_date_from_arrival, trim_space, weekday_name, written_weekday
 from ..operators.lines import distinct_lines, latest_by
 from ..sources.tables import read_table
 from . import sql_text as S
+from .isolation import YEAR
 
 LATEST_COLUMNS = ["cd_municipio_ibge", "dt_leitura", "pct_indice_isolamento", "ds_municipio",
                   "qtd_populacao_estimada", "nm_arquivo", "nr_linha", "ts_recebimento"]
@@ -113,6 +114,23 @@ def isolation_weekday_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
                        & (F.col("dia_informado") != F.col("dia_real")))
 
 
+def isolation_load_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery, how many lines reach the fixed-year gold star damaged, by kind of damage."""
+    lines = distinct_lines(dated_readings(_feed(spark, tables_dir)).withColumn("dt_pesquisa", complete_date("data", YEAR)))
+    attrs = ["cd_municipio_ibge", "ds_municipio", "ds_uf", "populacao_estimada_2020"]
+    faults = {
+        "qt_sem_data": F.col("dt_pesquisa").isNull(),
+        "qt_ano_errado": F.coalesce(F.col("dt_pesquisa") != F.col("dt_leitura"), F.lit(False)),
+        "qt_sem_indice": F.col("pct").isNull(),
+        "qt_indice_impossivel": F.coalesce(~F.col("pct").between(0, 100), F.lit(False)),
+        "qt_sem_chave": F.exists(F.array(*[F.isnull(c) for c in attrs]), lambda missing: missing),
+    }
+    marked = lines.select("nm_arquivo", *[fault.alias(name) for name, fault in faults.items()])
+    whole = ~F.exists(F.array(*faults), lambda fault: fault)
+    return marked.groupBy("nm_arquivo").agg(F.count(F.lit(1)).alias("qt_linhas"), *[F.count_if(name).alias(name) for name in faults],
+                                            F.count_if(whole).alias("qt_integras"))
+
+
 def municipality_versions(feed: DataFrame) -> DataFrame:
     """Type-2 history of each municipality's name, state and population.
 
@@ -200,6 +218,16 @@ ISOLATION_WEEKDAY_MISMATCH_SQL = (
     "FROM d JOIN n i ON d.w = i.chave JOIN n r ON dayofweek(d.dt_leitura) = r.dow "
     "WHERE d.dt_leitura IS NOT NULL AND i.dow <> r.dow")
 
+ISOLATION_LOAD_QUALITY_SQL = f"""
+WITH l AS (SELECT *, {S.fixed_year_date('data')} AS fixed, cd_municipio_ibge IS NULL OR ds_municipio IS NULL OR ds_uf IS NULL
+                  OR populacao_estimada_2020 IS NULL AS keyless FROM (SELECT DISTINCT * FROM ({S.dated_readings()})))
+SELECT nm_arquivo, count(*) AS qt_linhas, count(*) FILTER (WHERE fixed IS NULL) AS qt_sem_data, count(*) FILTER (WHERE fixed <> dt_leitura) AS qt_ano_errado,
+       count(*) FILTER (WHERE pct IS NULL) AS qt_sem_indice, count(*) FILTER (WHERE pct < 0 OR pct > 100) AS qt_indice_impossivel,
+       count(*) FILTER (WHERE keyless) AS qt_sem_chave,
+       count(*) FILTER (WHERE fixed IS NOT NULL AND (dt_leitura IS NULL OR fixed = dt_leitura) AND pct BETWEEN 0 AND 100 AND NOT keyless) AS qt_integras
+FROM l GROUP BY nm_arquivo
+"""
+
 MUNICIPALITY_HISTORY_SQL = (
     f"WITH r AS (SELECT cd_municipio_ibge, dt_leitura, ts_recebimento, nm_arquivo, nr_linha, "
     f"upper({S.trim_ws('ds_municipio')}) AS ds_municipio, upper({S.trim_ws('ds_uf')}) AS ds_uf, "

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..sinks.staging import stage_as_text
 from ..sources.archives import archive_text_lines, parse_delimited_lines
-from ..sources.files import number_lines, read_files, text_splits
+from ..sources.files import list_files, number_lines, read_files, text_splits
 from ..sources.tables import read_table
 from ..streaming.ingest import folder_exists, watch_folder
 from ..workspace import scratch_path
@@ -46,11 +46,11 @@ def stage_deliveries(spark: SparkSession, folder: str, staging: str, as_of: _dt.
     """Stage the recent deliveries of a download folder; returns the staged isolation rows.
 
     Files are selected when modified strictly after ``as_of - seconds``
-    (default moment: the folder's latest modification time).  Empty files
-    are skipped by the file source.
+    (default moment: the folder's latest modification time, empty files
+    included).  Empty files give no rows.
     """
     files = read_files(spark, folder)
-    moment = as_of if as_of is not None else files.select(F.max("modification_time")).scalar()
+    moment = as_of if as_of is not None else list_files(spark, folder).select(F.max("modification_time")).scalar()
     picked = recent(files, moment, seconds)
     plain = text_splits(spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(folder))
     rows = parse_plain_files(recent(plain, moment, seconds)).unionByName(parse_archives(picked))
