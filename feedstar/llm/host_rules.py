@@ -80,17 +80,20 @@ def host_verdicts(judged: DataFrame, host_col: str = "source", failed_col: str =
                   max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """``(host, host_rate, host_failed)`` for every host in ``judged``.
 
-    The prior's mean is the failure rate of all documents, and its weight
-    follows from how far the hosts' rates spread around it.  Rows without a host
-    are left out.
+    The prior's mean is the failure rate of all documents.  Its weight follows
+    from how far the hosts' rates spread around it beyond what chance explains,
+    as small hosts differ by chance alone.  Rows without a host are left out.
     """
     hosts = (judged.where(F.col(host_col).isNotNull()).groupBy(F.col(host_col).alias("host"))
              .agg(F.count(F.lit(1)).alias("n"), F.count_if(failed_col).alias("bad")))
-    n, bad, squares = hosts.agg(F.sum("n"), F.sum("bad"), F.sum(F.col("bad") * F.col("bad") / F.col("n"))).first()
+    hosts_n, n, bad, squares, sizes = (x or 0 for x in hosts.agg(
+        F.count(F.lit(1)), F.sum("n"), F.sum("bad"), F.sum(F.col("bad") * F.col("bad") / F.col("n")), F.sum(F.col("n").cast("double") * F.col("n"))).first())
     mean = bad / n if n else 0.0
-    spread = squares / n - mean * mean if n else 0.0
-    # With hosts all alike the spread is zero, and every host gets the common rate.
-    weight = max(mean * (1 - mean) / max(spread, 1e-9) - 1, 0.0)
+    # Equal hosts would spread by one unit each, less one for the mean; the rest is how alike the documents of a host are.
+    chance, room = hosts_n - 1, n - sizes / n - (hosts_n - 1) if n else 0.0
+    alike = ((squares - n * mean * mean) / (mean * (1 - mean)) - chance) / room if room > 0 and 0 < mean < 1 else 0.0
+    # With hosts no more different than by chance, every host gets the common rate.
+    weight = 1 / min(max(alike, 1e-9), 1.0) - 1
     rate = (F.col("bad") + weight * mean) / (F.col("n") + weight)
     return hosts.select("host", rate.alias("host_rate"), (rate > max_rate).alias("host_failed"))
 

@@ -31,10 +31,12 @@ def named_calls(calls: DataFrame, uses: DataFrame, same_turn: bool) -> DataFrame
                                         F.lit(kind).alias("kind"))
     both = calls.select("conv_id", "call_id", at(0, 1).alias("at"), "tie", F.struct("call", F.col("turn").cast("bigint").alias("turn")).alias("named")).unionByName(
         uses.withColumn("at", at(2, 2 if same_turn else 0)), allowMissingColumns=True)
-    near = Window.partitionBy("conv_id", "call_id").orderBy("at", "tie")
+    same_id, past = Window.partitionBy("conv_id", "call_id"), (Window.unboundedPreceding, -1)
+    # Both frames look back, one of them from the end: Spark extends such frames row by row.
+    onward, backward = same_id.orderBy("at", "tie").rowsBetween(*past), same_id.orderBy(F.desc("at"), F.desc("tie")).rowsBetween(*past)
     return (both.where("conv_id IS NOT NULL AND call_id IS NOT NULL")
-            .withColumn("before", F.last("named", True).over(near.rowsBetween(Window.unboundedPreceding, -1)))
-            .withColumn("later", F.first("named", True).over(near.rowsBetween(1, Window.unboundedFollowing)))
+            .withColumn("before", F.last("named", True).over(onward))
+            .withColumn("later", F.last("named", True).over(backward))
             .where("named IS NULL").select(*uses.columns, "before", "later"))
 
 
@@ -90,7 +92,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame)
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON
     text) and ``after``; ``results`` has ``conv_id``, ``turn``, ``call_id`` and
     ``content``; ``parameters`` has ``name``, ``parameter``, ``kind`` and
-    ``required``.  Other columns are ignored.
+    ``required``.  A tool without parameters has one row there, with a NULL
+    ``parameter``.  Other columns are ignored.
 
     Each call is a row, together with its first result.  Each further result is
     a row of its own with its call's ``turn``, and so is a result without a call,

@@ -3,7 +3,7 @@
 import random
 import re
 
-from feedstar.llm.host_rules import judge, measured
+from feedstar.llm.host_rules import host_verdicts, judge, measured
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -41,5 +41,30 @@ def test_bad_hosts_fail_whole_and_small_hosts_do_not(spark):
     assert got[201] == got[204] == got[100] == (True, False)
 
 
+def verdicts_of(spark, hosts):
+    rows = [(name, i < bad) for name, n, bad in hosts for i in range(n)]
+    return {r.host: (r.host_rate, r.host_failed) for r in host_verdicts(spark.createDataFrame(rows, "source string, base_failed boolean")).collect()}
+
+
+def test_equal_hosts_are_not_condemned_by_chance(spark):
+    rng = random.Random(6)
+    equal = [(f"h{i}", 5, sum(rng.random() < 0.3 for _ in range(5))) for i in range(2000)]
+    assert sum(failed for _, failed in verdicts_of(spark, equal).values()) <= 2
+    mixed = verdicts_of(spark, equal + [(f"bad{i}", 200, 190) for i in range(3)])
+    assert all(mixed[f"bad{i}"][1] for i in range(3))
+
+
+def test_host_rates_follow_from_the_moments(spark):
+    hosts = [("a", 10, 9), ("b", 20, 2), ("c", 5, 1), ("d", 40, 4)]
+    total, mean = sum(n for _, n, _ in hosts), sum(b for _, _, b in hosts) / sum(n for _, n, _ in hosts)
+    spread = sum(n * (b / n - mean) ** 2 for _, n, b in hosts) / (mean * (1 - mean))
+    alike = (spread - 3) / (total - sum(n * n for _, n, _ in hosts) / total - 3)
+    weight = 1 / alike - 1
+    got = verdicts_of(spark, hosts)
+    for name, n, bad in hosts:
+        assert abs(got[name][0] - (bad + weight * mean) / (n + weight)) < 1e-9
+    assert verdicts_of(spark, [("only", 4, 1)])["only"][0] == 0.25
+
+
 def test_empty_table(spark):
     assert judge(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

@@ -5,7 +5,7 @@ import pytest
 from feedstar.llm.tool_calls import link_tool_calls
 
 PARAMETERS = [("find", "query", "string", True), ("find", "limit", "integer", False), ("sum", "values", "array", True),
-              ("sum", "exact", "boolean", False), ("sum", "scale", "number", False)]
+              ("sum", "exact", "boolean", False), ("sum", "scale", "number", False), ("now", None, None, None)]
 
 
 @pytest.fixture()
@@ -29,7 +29,7 @@ def link(rows):
     ("find", '{"query": "x"}', True), ("find", '{"limit": 3, "query": "x"}', True), ("find", '{"limit": "3", "query": "x"}', False),
     ("find", '{"limit": 3}', False), ("find", '{"query": "x", "more": 1}', False), ("find", '{"query": null}', False), ("find", "{}", False),
     ("find", "not json", False), ("find", None, False), ("find", '["x"]', False), ("sum", '{"values": [1], "exact": true, "scale": 1.5}', True),
-    ("sum", '{"values": [], "scale": 2}', True), ("other", "{}", False), (None, "{}", False)])
+    ("sum", '{"values": [], "scale": 2}', True), ("now", "{}", True), ("now", '{"zone": 1}', False), ("other", "{}", False), (None, "{}", False)])
 def test_arguments_are_checked(link, name, arguments, valid):
     assert link([(1, 1, "a", name, arguments, None)], [])[1, "a"].valid is valid
 
@@ -61,5 +61,11 @@ def test_calls_come_after_what_they_use(link):
     assert [found[2, c].depth for c in "xyzw"] == [None, None, 0, 1]
 
 
+def test_many_calls_under_one_identifier(rows):
+    calls = [(1, 2 * i, "call_0", "now", "{}", None) for i in range(20_000)]
+    found = rows(calls, [(1, 2 * i + 1, "call_0", str(i)) for i in range(20_000)])
+    assert len(found) == 20_000 and all(r.answered and r.result_turn == r.turn + 1 for r in found)
+
+
 def test_empty_tables(link):
     assert link([], []) == {}
