@@ -31,10 +31,11 @@ SLACK = 2
 #: Words in one segment of the index, unless a single document has more.
 SEGMENT_WORDS = 1 << 22
 #: Characters of passages searched at once.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 21
 
 #: A-Z in lower case; digits, a-z and bytes of other alphabets as they are; the rest separates words.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+_STRETCHES = "array<struct<start bigint, end bigint>>"
 _SEGMENT = "first long, starts binary, terms binary, bounds binary, positions binary"
 
 
@@ -111,24 +112,31 @@ class Segment:
         return [place[end - len(w):end] if missing[end] == missing[end - len(w)] else None for w, end in zip(windows, ends)]
 
     def matches(self, window: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start positions at which the window's terms stand exactly, and at which each is at most ``slack`` words off."""
+        """Where the window's terms stand exactly, and where each is at most ``slack`` words off its place.
+
+        Both are arrays of two rows, the positions of the first words and those
+        after the last ones.  The places follow from the rarest term.  All
+        terms lie in one document, though the window may reach over its edge if
+        they moved inwards.
+        """
         rare_first = np.argsort(self.bounds[window + 1] - self.bounds[window], kind="stable")
-        start = self.postings(window[rare_first[0]]).astype(np.int64) - rare_first[0]
-        document = np.searchsorted(self.starts, start, "right")
-        inside = (start >= 0) & (np.searchsorted(self.starts, start + len(window) - 1, "right") == document)
-        start = start[inside]
-        exact = np.ones(len(start), bool)
+        rarest = self.postings(window[rare_first[0]]).astype(np.int64)
+        document = np.searchsorted(self.starts, rarest, "right")
+        start, low, high = rarest - rare_first[0], self.starts[document - 1], self.starts[document]
+        first, last, exact = rarest, rarest, (start >= low) & (start + len(window) <= high)
         for place in rare_first[1:]:
             if not len(start):
                 break
-            found = self.postings(window[place])
+            found = self.postings(window[place]).astype(np.int64)
+            nearest = lambda wanted: found[np.minimum(np.searchsorted(found, wanted), len(found) - 1)]
             want = start + place
-            at = np.minimum(np.searchsorted(found, want), len(found) - 1)
-            exact &= found[at] == want
-            after = np.minimum(np.searchsorted(found, want - slack), len(found) - 1)
-            near = np.abs(found[after].astype(np.int64) - want) <= slack
-            start, exact = start[near], exact[near]
-        return start[exact], start[~exact]
+            in_place = exact & (nearest(want) == want)
+            at = np.where(in_place, want, nearest(np.maximum(want - slack, low)))
+            near = (np.abs(at - want) <= slack) & (at >= low) & (at < high)
+            start, low, high, exact = start[near], low[near], high[near], in_place[near]
+            first, last = np.minimum(first[near], at[near]), np.maximum(last[near], at[near])
+        spans = np.stack([first, last + 1])
+        return spans[:, exact], spans[:, ~exact]
 
 
 def phrase_matches(index: DataFrame, passages: DataFrame, id_col: str = "item_id", text_col: str = "text",
@@ -137,15 +145,19 @@ def phrase_matches(index: DataFrame, passages: DataFrame, id_col: str = "item_id
 
     Columns: ``id``, ``n_words``, ``n_hit`` (words inside an occurrence of a
     window), ``items`` (ids of the passages with an occurring window, as sorted
-    strings) and ``near_items`` (those with terms at most ``slack`` words off
-    their places).  NULL texts have no words.  A passage without an id is
-    listed as an empty string.  Without passages nothing is hit.
+    strings), ``near_items`` (those with terms at most ``slack`` words off
+    their places) and the stretches of words that either kind covers, ``hits``
+    and ``near_hits``, by the number of their first word and of the one after
+    their last.  Stretches of passages from different blocks may overlap.
+
+    NULL texts have no words.  A passage without an id is listed as an empty
+    string.  Without passages nothing is hit.  Other columns are ignored.
     """
     passages = passages.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("own"), F.col(text_col).alias("text"))
     chars = passages.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = -(-chars // block_chars) or 1
     kind = index.schema["ids"].dataType.elementType.simpleString()
-    schema = (f"number long, id {kind}, n_words long, hits array<struct<start bigint, end bigint>>, "
+    schema = (f"number long, id {kind}, n_words long, hits {_STRETCHES}, near_hits {_STRETCHES}, "
               "items array<string>, near_items array<string>")
     found = None
     for block in range(blocks):
@@ -159,40 +171,47 @@ def phrase_matches(index: DataFrame, passages: DataFrame, id_col: str = "item_id
         part = index.mapInArrow(search, schema)
         found = part if found is None else found.unionByName(part)
     merged = found.groupBy("number").agg(
-        F.first("id").alias("id"), F.first("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
-        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items")])
+        F.first("id").alias("id"), F.first("n_words").alias("n_words"),
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "near_hits", "items", "near_items")])
     hit = F.aggregate("hits", F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("reach")), lambda seen, run: F.struct(
         (seen["n"] + F.greatest(run["end"] - F.greatest(run["start"], seen["reach"]), F.lit(0))).alias("n"),
         F.greatest(seen["reach"], run["end"]).alias("reach")))["n"]
-    return merged.select("id", "n_words", hit.alias("n_hit"), "items", "near_items")
+    return merged.select("id", "n_words", hit.alias("n_hit"), "items", "near_items", "hits", "near_hits")
+
+
+def _stretches(spans: list[np.ndarray], starts: np.ndarray) -> list[list[dict]]:
+    """For each document, the stretches of words inside any of ``spans``."""
+    edges, found = np.zeros(starts[-1] + 1, np.int64), [[] for _ in starts[1:]]
+    for first, after in spans:
+        np.add.at(edges, first, 1)
+        np.add.at(edges, after, -1)
+    # A stretch ends with its document, where the next one may begin.
+    hit = np.cumsum(edges[:-1]) > 0
+    first = np.flatnonzero(hit & (np.r_[True, ~hit[:-1]] | np.isin(np.arange(len(hit)), starts)))
+    after = np.flatnonzero(hit & (np.r_[~hit[1:], True] | np.isin(np.arange(1, len(hit) + 1), starts))) + 1
+    for start, end, document in zip(first, after, np.searchsorted(starts, first, "right") - 1):
+        found[document].append({"start": start - starts[document], "end": end - starts[document]})
+    return found
 
 
 def _document_matches(segment: Segment, windows: list[tuple[np.ndarray, list[str]]], slack: int) -> pa.RecordBatch:
     n, starts = len(segment.ids), segment.starts
-    edges = np.zeros(starts[-1] + 1, np.int64)
     items: tuple[list[set[str]], list[set[str]]] = [set() for _ in range(n)], [set() for _ in range(n)]
+    spans: tuple[list[np.ndarray], list[np.ndarray]] = [], []
     places = segment.present([window for window, _ in windows]) if windows else []
     for place, (_, own) in zip(places, windows):
         if place is None:
             continue
-        exact, near = segment.matches(place, slack)
-        np.add.at(edges, exact, 1)
-        np.add.at(edges, exact + len(place), -1)
-        for listed, at in zip(items, (exact, near)):
-            for document in np.unique(np.searchsorted(starts, at, "right") - 1):
+        for listed, covered, found in zip(items, spans, segment.matches(place, slack)):
+            if found.size:
+                covered.append(found)
+            for document in np.unique(np.searchsorted(starts, found[0], "right") - 1):
                 listed[document].update(own)
-    # A run of hit words ends with its document, where the next one may begin.
-    hit = np.cumsum(edges[:-1]) > 0
-    first = np.flatnonzero(hit & (np.r_[True, ~hit[:-1]] | np.isin(np.arange(len(hit)), starts)))
-    last = np.flatnonzero(hit & (np.r_[~hit[1:], True] | np.isin(np.arange(1, len(hit) + 1), starts))) + 1
-    hits: list[list[dict]] = [[] for _ in range(n)]
-    for start, end, document in zip(first, last, np.searchsorted(starts, first, "right") - 1):
-        hits[document].append({"start": start - starts[document], "end": end - starts[document]})
     return pa.RecordBatch.from_arrays(
         [pa.array(np.arange(segment.first, segment.first + n)), pa.array(segment.ids), pa.array(np.diff(starts)),
-         pa.array(hits, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+         *[pa.array(_stretches(covered, starts), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))) for covered in spans],
          *[pa.array([sorted(own) for own in listed], pa.list_(pa.string())) for listed in items]],
-        ["number", "id", "n_words", "hits", "items", "near_items"])
+        ["number", "id", "n_words", "hits", "near_hits", "items", "near_items"])
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

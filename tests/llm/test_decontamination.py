@@ -52,12 +52,56 @@ def test_matches_equal_all_windows_compared(spark, segment_words, block_chars):
     assert sorted(((r.id, r.n_words, r.n_hit, r["items"]) for r in found.collect()), key=str) == direct(docs, items)
 
 
+def direct_near(docs, items, size=10, slack=2):
+    """Words in proximity matches, and the passages that have them, by trying every place of every window."""
+    windows = {}
+    for own, text in items:
+        w = words(text)
+        for i in range(max(len(w) - size + 1, 1) if w else 0):
+            windows.setdefault(tuple(w[i:i + size]), set()).add(str(own))
+    everywhere = [word for _, text in docs for word in words(text)]
+    out = []
+    for own, text in docs:
+        w, found, covered = words(text), set(), set()
+        for window, owners in windows.items():
+            if any(term not in everywhere for term in window):
+                continue
+            rarest = min(range(len(window)), key=lambda k: everywhere.count(window[k]))
+            for start in (i - rarest for i, word in enumerate(w) if word == window[rarest]):
+                places = [[start + k] if 0 <= start + k < len(w) and w[start + k] == term else
+                          [i for i in range(max(start + k - slack, 0), min(start + k + slack + 1, len(w))) if w[i] == term]
+                          for k, term in enumerate(window)]
+                if all(places) and tuple(w[max(start, 0):start + len(window)]) != window:
+                    found |= owners
+                    covered |= set(range(min(p[0] for p in places), max(p[0] for p in places) + 1))
+        out.append((own, sorted(found), len(covered)))
+    return sorted(out)
+
+
+def test_proximity_matches_equal_every_place_tried(spark):
+    rng = random.Random(5)
+    items = [(i, " ".join(rng.sample([f"w{k}" for k in range(14)], 12))) for i in range(4)]
+    docs = []
+    for i in range(80):
+        w = words(rng.choice(items)[1])[rng.choice([0, 1, 2]):]
+        for _ in range(rng.randint(0, 3)):
+            k = rng.randrange(len(w) - 1)
+            w[k:k + 2] = w[k + 1], w[k]
+        docs.append((i, " ".join(w)))
+    index = positional_index(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1))
+    rows = phrase_matches(index, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.id, r.near_items, sum(h.end - h.start for h in r.near_hits)) for r in rows) == direct_near(docs, items)
+
+
 def test_proximity_matches_allow_moved_words(spark):
     item = "one two three four five six seven eight nine ten"
-    docs = [(1, item.replace("four five", "five four")), (2, item.replace("three", "3")), (3, f"so {item} it is")]
-    index = positional_index(spark.createDataFrame(docs, "doc_id long, text string"))
-    rows = phrase_matches(index, spark.createDataFrame([("q", item)], "item_id string, text string")).collect()
-    assert {r.id: (r["items"], r.near_items) for r in rows} == {1: ([], ["q"]), 2: ([], []), 3: (["q"], [])}
+    docs = [(1, item.replace("four five", "five four")), (2, item.replace("three", "3")), (3, f"so {item} it is"),
+            (4, item.replace("one two", "two one")), (5, f"{item[:-9]} ten nine")]
+    index = positional_index(spark.createDataFrame(docs, "doc_id long, text string"), segment_words=1)
+    rows = phrase_matches(index, spark.createDataFrame([("q", item, 0)], "item_id string, text string, n_words int")).collect()
+    got = {r.id: (r["items"], r.near_items, [tuple(h) for h in r.hits], [tuple(h) for h in r.near_hits]) for r in rows}
+    moved = ([], ["q"], [], [(0, 10)])
+    assert got == {1: moved, 2: ([], [], [], []), 3: (["q"], [], [(1, 11)], []), 4: moved, 5: moved}
 
 
 def test_long_text_digest_columns_and_empty_tables(spark, tmp_path):
