@@ -56,11 +56,6 @@ def reading_date_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_date_from_arrival(pairs, "data", "dt_recebimento", "dt_leitura")
 
 
-def isolation_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current reading per municipality and day after later corrections."""
-    return latest_readings(_feed(spark, tables_dir))
-
-
 def isolation_conflicting_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipality-days whose delivered lines disagree on the index.
 
@@ -131,57 +126,44 @@ def isolation_load_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             F.count_if(whole).alias("qt_integras"))
 
 
-def municipality_versions(feed: DataFrame) -> DataFrame:
-    """Type-2 history of each municipality's name, state and population.
+def attribute_lines(feed: DataFrame) -> DataFrame:
+    """Lines with a code, a reading day and all of a municipality's attributes, these in the struct ``attrs``."""
+    attrs = {"ds_municipio": F.upper(trim_space("ds_municipio")), "ds_uf": F.upper(trim_space("ds_uf")),
+             "qtd_populacao_estimada": F.col("populacao_estimada_2020")}
+    complete = dated_readings(feed).dropna(subset=["cd_municipio_ibge", "dt_leitura", "ds_municipio", "ds_uf", "populacao_estimada_2020"])
+    return complete.select(
+        "cd_municipio_ibge", "dt_leitura", *ARRIVAL_ORDER, F.struct(*[value.alias(name) for name, value in attrs.items()]).alias("attrs"))
+
 
-    A version is a maximal run of consecutive rows (by reading date, then
-    arrival order) with equal attributes.  Runs are found without a window
-    over a whole municipality, whose rows can be a large share of the feed:
+def version_starts(lines: DataFrame, group: list[str]) -> DataFrame:
+    """Where attributes change in the :func:`attribute_lines` of each ``group``, by reading date, then arrival order.
 
-    1. within each (code, reading day) a window marks rows whose attributes
-       differ from the previous row of that day; a day holds few rows;
-    2. one summary row per (code, day) carries the day's first and last
-       attributes; a window over a code's days (bounded by the calendar, not
-       by the data volume) tells whether a day's first row continues the
-       previous day's last attributes;
-    3. run starts become versions, and a window over each code's versions
-       closes every version the day before the next one starts.
+    Changes are found without a window over a whole municipality, whose rows
+    can be a large share of the feed:
+
+    1. within each reading day a window marks rows whose attributes differ from
+       the previous row of that day; a day holds few rows;
+    2. one summary row per day carries the day's first and last attributes; a
+       window over a group's days (bounded by the calendar, not by the data
+       volume) tells whether a day's first row continues the day before.
     """
-    attrs = ["ds_municipio", "ds_uf", "qtd_populacao_estimada"]
-    rows = (dated_readings(feed)
-            .select("cd_municipio_ibge", "dt_leitura", *ARRIVAL_ORDER,
-                    F.upper(trim_space("ds_municipio")).alias("ds_municipio"),
-                    F.upper(trim_space("ds_uf")).alias("ds_uf"),
-                    F.col("populacao_estimada_2020").alias("qtd_populacao_estimada"))
-            .where(F.col("cd_municipio_ibge").isNotNull() & F.col("dt_leitura").isNotNull()
-                   & F.col("ds_municipio").isNotNull() & F.col("ds_uf").isNotNull()
-                   & F.col("qtd_populacao_estimada").isNotNull()))
-    packed = F.struct(*[F.col(a) for a in attrs])
-    in_day = Window.partitionBy("cd_municipio_ibge", "dt_leitura").orderBy(*ARRIVAL_ORDER)
-    rows = rows.withColumn("attrs", packed).withColumn("prev", F.lag("attrs").over(in_day))
     order_key = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    days = rows.groupBy("cd_municipio_ibge", "dt_leitura").agg(
-        F.min_by("attrs", order_key).alias("first_attrs"), F.max_by("attrs", order_key).alias("last_attrs"),
-        F.min(order_key).alias("first_key"))
-    by_day = Window.partitionBy("cd_municipio_ibge").orderBy("dt_leitura")
-    days = days.withColumn("prev_day_last", F.lag("last_attrs").over(by_day))
-    day_starts = days.where(F.col("prev_day_last").isNull() | (F.col("first_attrs") != F.col("prev_day_last"))) \
-        .select("cd_municipio_ibge", "dt_leitura", F.col("first_attrs").alias("attrs"), F.col("first_key").alias("key"))
-    inner_starts = rows.where(F.col("prev").isNotNull() & (F.col("attrs") != F.col("prev"))) \
-        .select("cd_municipio_ibge", "dt_leitura", "attrs", order_key.alias("key"))
-    starts = day_starts.unionByName(inner_starts)
-    by_version = Window.partitionBy("cd_municipio_ibge").orderBy("dt_leitura", "key")
-    nxt = F.lead("dt_leitura").over(by_version)
-    return starts.select(
-        "cd_municipio_ibge", *[F.col(f"attrs.{a}").alias(a) for a in attrs],
-        F.col("dt_leitura").alias("valido_de"),
-        F.date_sub(nxt, 1).alias("valido_ate"),
-        nxt.isNull().alias("atual"))
-
-
-def municipality_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity periods of each municipality's name, state and population."""
-    return municipality_versions(_feed(spark, tables_dir))
+    in_day = Window.partitionBy(*group, "dt_leitura").orderBy(*ARRIVAL_ORDER)
+    rows = lines.withColumn("prev", F.lag("attrs").over(in_day))
+    days = rows.groupBy(*group, "dt_leitura").agg(
+        F.min_by("attrs", order_key).alias("attrs"), F.max_by("attrs", order_key).alias("last_attrs"), F.min(order_key).alias("key"))
+    days = days.withColumn("prev_day_last", F.lag("last_attrs").over(Window.partitionBy(*group).orderBy("dt_leitura")))
+    columns = [*group, "dt_leitura", "attrs", "key"]
+    day_starts = days.where(F.col("prev_day_last").isNull() | (F.col("attrs") != F.col("prev_day_last"))).select(*columns)
+    inner_starts = rows.where(F.col("prev").isNotNull() & (F.col("attrs") != F.col("prev"))).withColumn("key", order_key)
+    return day_starts.unionByName(inner_starts.select(*columns))
+
+
+def validity_periods(starts: DataFrame) -> DataFrame:
+    """Type-2 history from the changes of each municipality: a version ends the day before the next one starts."""
+    nxt = F.lead("dt_leitura").over(Window.partitionBy("cd_municipio_ibge").orderBy("dt_leitura", "key"))
+    return starts.select("cd_municipio_ibge", "attrs.*", F.col("dt_leitura").alias("valido_de"),
+                         F.date_sub(nxt, 1).alias("valido_ate"), nxt.isNull().alias("atual"))
 
 
 # --- reference SQL (DuckDB, raw tables as views) --------------------------
