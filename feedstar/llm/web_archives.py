@@ -7,7 +7,9 @@ An archive is read in splits at every occurrence of the version line that
 begins a record.  A payload may contain that line too, so each occurrence is
 only a candidate.  Tasks emit where each candidate begins and where, by its
 stated length, the next record must begin.  Pointer jumping from the start of
-the file then keeps the candidates on the chain of real boundaries.
+the file then keeps the candidates on the chain of real boundaries.  Only then is it
+known which stretches make up a payload that was cut, and these are put together
+again.
 """
 
 from __future__ import annotations
@@ -28,7 +30,10 @@ BLANK = "\r\n\r\n"
 #: Payloads of fewer bytes are always stored in full.
 MIN_REVISIT_BYTES = 0
 
-RECORD = "record_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string"
+RECORD = ("record_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, "
+          "stated_digest string")
+#: A record with where its payload lies: the stretches it covers, and the bytes before it in the first.
+PLACED = f"{RECORD}, skip long, parts array<long>"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -61,7 +66,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     record = F.concat(
         F.lit(VERSION_LINE), line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        line("WARC-Record-ID", page("id")), line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Record-ID", page("id")), line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))),
         line("WARC-Payload-Digest", F.lit("sha1:"), F.col("digest")),
         F.when(revisit, F.concat(line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
@@ -89,20 +94,16 @@ def reachable(begin: np.ndarray, successor: np.ndarray) -> np.ndarray:
     return np.flatnonzero(kept[:n])
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the archive files under ``path``.
-
-    Columns: ``record_id``, ``url``, ``record_type``, ``refers_to`` (of
-    revisits) and the full payload's ``payload_bytes`` and ``payload_digest``.
-    The digest of a response is measured where its payload is read in one
-    stretch.  A payload that contains a version line is read in several, and its
-    digest is the one its record states, as it is for revisits.  One task chains
-    the records of a file and holds their offsets, but no payloads.
-    """
-    found = spark.read.option("lineSep", VERSION_LINE).text(path).select(
+def _stretches(spark: SparkSession, path: str) -> DataFrame:
+    """What lies between version lines, numbered in the order of the scan."""
+    return spark.read.option("lineSep", VERSION_LINE).text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("nth"), F.octet_length("value").cast("bigint").alias("size"),
-        F.substring_index("value", BLANK, 1).alias("head"))
+        F.monotonically_increasing_id().alias("nth"))
+
+
+def _chained(stretches: DataFrame) -> DataFrame:
+    """The records on each file's chain, in the columns of ``PLACED``; digests are measured where one stretch holds the payload."""
+    found = stretches.withColumns({"size": F.octet_length("value").cast("bigint"), "head": F.substring_index("value", BLANK, 1)})
     found = found.withColumn("http", F.substring_index(F.substring_index("value", BLANK, 2), BLANK, -1)).withColumns({
         "stated": F.coalesce(_field("head", "Content-Length").try_cast("bigint"), F.lit(-1)),
         "before": (F.octet_length("head") + len(BLANK)).cast("bigint"), "http_size": F.octet_length("http") + len(BLANK)})
@@ -111,26 +112,73 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                           (F.col("stated") - F.col("http_size")).cast("int"))
     revisit = _field("head", "WARC-Type") == "revisit"
     narrow = found.select(
-        "file", "split", "nth", "size", "stated", "before",
+        "file", "split", "nth", "size", "stated", "before", (F.col("before") + F.col("http_size")).alias("skip"),
         *[F.when(F.col("stated") >= 0, _field("head", name)).alias(c) for c, name in (
-            ("record_id", "WARC-Record-ID"), ("url", "WARC-Target-URI"), ("record_type", "WARC-Type"), ("refers_to", "WARC-Refers-To"))],
+            ("record_id", "WARC-Record-ID"), ("url", "WARC-Target-URI"), ("record_type", "WARC-Type"), ("refers_to", "WARC-Refers-To"),
+            ("stated_digest", "WARC-Payload-Digest"))],
         F.when(revisit, _field("http", "Content-Length").try_cast("bigint"))
         .otherwise(F.col("stated") - F.col("http_size")).alias("payload_bytes"),
-        F.when(whole & ~revisit, payload_digest(payload)).otherwise(_field("head", "WARC-Payload-Digest")).alias("payload_digest"))
-    columns = [field.split()[0] for field in RECORD.split(", ")]
+        F.when(revisit, _field("head", "WARC-Payload-Digest")).when(whole, payload_digest(payload)).alias("payload_digest"))
+    columns = [field.split()[0] for field in PLACED.split(", ")][:-1]
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["file"]):
             for lo, hi in zip(starts, starts[1:]):
                 own = table.slice(lo, hi - lo)
-                size, stated, before = (own[c].to_numpy() for c in ("size", "stated", "before"))
+                size, stated, before, nth = (own[c].to_numpy() for c in ("size", "stated", "before", "nth"))
                 # A candidate begins with the version line that ended the stretch before it.
                 begin = np.cumsum(size + len(VERSION_LINE)) - size - 2 * len(VERSION_LINE)
                 successor = np.where(stated >= 0, begin + len(VERSION_LINE) + before + stated + len(BLANK), -1)
                 kept = reachable(begin[1:], successor[1:]) + 1
-                yield from own.take(pa.array(kept)).select(columns).to_batches()
+                until = np.searchsorted(begin, successor[kept])
+                parts = pa.array([nth[i:j] for i, j in zip(kept, until)], pa.list_(pa.int64()))
+                yield from own.take(pa.array(kept)).select(columns).append_column("parts", parts).to_batches()
+
+    return narrow.repartition("file").sortWithinPartitions("file", "split", "nth").mapInArrow(chain, PLACED)
 
-    return narrow.repartition("file").sortWithinPartitions("file", "split", "nth").mapInArrow(chain, RECORD)
+
+def _with_payloads(records: DataFrame, stretches: DataFrame) -> DataFrame:
+    """``records`` with their ``payload``, put together from the stretches it covers.
+
+    A scan that cuts the files otherwise than the one that numbered the
+    stretches is an error.
+    """
+    parts = records.select("parts", F.posexplode("parts").alias("place", "nth"), "skip", "payload_bytes")
+    joined = parts.join(stretches.select("nth", "value"), "nth", "left").groupBy(F.col("parts")[0].alias("first")).agg(
+        F.array_sort(F.collect_list(F.struct("place", "value"))).alias("found"), F.first("skip").alias("skip"), F.first("payload_bytes").alias("n"))
+    text = F.array_join(F.transform("found", lambda part: part["value"]), VERSION_LINE).cast("binary")
+    payload = F.substring(text, (F.col("skip") + 1).cast("int"), F.col("n").cast("int"))
+    checked = F.when(F.octet_length("payload") == F.col("n"), F.col("payload")).otherwise(
+        F.raise_error(F.lit("the archive was cut otherwise when it was read again")).cast("binary"))
+    payloads = joined.select("first", "n", payload.alias("payload")).select("first", checked.alias("payload"))
+    return records.join(payloads, F.col("parts")[0] == F.col("first")).drop("first")
+
+
+def read_archive(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
+    """The records of the archive files under ``path``.
+
+    Columns: ``record_id``, ``url``, ``record_type``, ``refers_to`` (of
+    revisits), the full payload's ``payload_bytes`` and ``payload_digest``, the
+    ``stated_digest`` of the record's header and, with ``with_payload``, the
+    ``payload`` of responses.  The digest of a response is measured, so it
+    differs from the stated one if the payload is damaged.  A revisit has no
+    payload, and its digest is the stated one.
+
+    One task chains the records of a file and holds their offsets, but no
+    payloads.  The records are stored in the session's checkpoint folder.
+    """
+    stretches, table = _stretches(spark, path), scratch_path(spark, "records")
+    (_chained(stretches).withColumn("cut", F.isnull("payload_digest")).write.partitionBy("cut").parquet(table))
+    records = spark.read.schema(f"{PLACED}, cut boolean").parquet(table)
+    # Few payloads contain version lines; Spark knows the size of their part of the table and sends it to the stretches if it is small.
+    cut = _with_payloads(records.where("cut"), stretches).withColumn("payload_digest", payload_digest(F.col("payload")))
+    columns = [field.split()[0] for field in RECORD.split(", ")]
+    if not with_payload:
+        return records.where("NOT cut").select(columns).unionByName(cut.select(columns))
+    stored = _with_payloads(records.where("NOT cut AND record_type <> 'revisit'"), stretches)
+    revisits = records.where("NOT cut AND record_type = 'revisit'").withColumn("payload", F.lit(None).cast("binary"))
+    columns.append("payload")
+    return stored.select(columns).unionByName(cut.select(columns)).unionByName(revisits.select(columns))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

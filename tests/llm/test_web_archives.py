@@ -27,6 +27,7 @@ def test_round_trip_of_odd_pages(spark, tmp_path, compression):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
         rows = read_archive(spark, f"{tmp_path}/archive").collect()
+        stored = read_archive(spark, f"{tmp_path}/archive", with_payload=True).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     got = {int(r.record_id): (r.payload_bytes, r.payload_digest, r.record_type, int(r.refers_to) if r.refers_to else None) for r in rows}
@@ -35,6 +36,21 @@ def test_round_trip_of_odd_pages(spark, tmp_path, compression):
                        None if largest[digest(p)] == i else largest[digest(p)]) for i, p in enumerate(payloads)}
 
 
+    assert {int(r.record_id): r.payload for r in stored} == {
+        i: (p or "").encode() if largest[digest(p)] == i else None for i, p in enumerate(payloads)}
+
+
+def test_damaged_payloads_are_found(spark, tmp_path):
+    # made-up damage: one letter of a plain payload and one of a payload that holds a record itself
+    pages = spark.createDataFrame([(1, "u", "plain text"), (2, "u", f"{INNER}inner text"), (3, "u", f"{INNER}sound")], "page_id long, url string, html string")
+    write_archive(pages.coalesce(1), f"{tmp_path}/archive", compression="none")
+    file, = (tmp_path / "archive").glob("part-*")
+    (tmp_path / "damaged").write_bytes(file.read_bytes().replace(b"plain text", b"plain_text").replace(b"inner text", b"inner_text"))
+    rows = read_archive(spark, f"{tmp_path}/damaged").collect()
+    assert {r.record_id: r.payload_digest == r.stated_digest for r in rows} == {"1": False, "2": False, "3": True}
+    assert {r.record_id: r.payload_digest for r in rows}["2"] == digest(f"{INNER}inner_text")
+
+
 def test_repeated_rows_missing_ids_and_small_payloads(spark, tmp_path):
     pages = spark.createDataFrame([(1, None, "same"), (1, None, "same"), (None, "u", "same"), (2, "u", "tiny"), (3, "u", "tiny")],
                                   "page_id long, url string, html string")
