@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sinks.storage import exists
 from ..sources.tables import read_table
 from ..workspace import scratch_path
 from .groups import whole_groups
@@ -143,15 +144,14 @@ def _with_payloads(records: DataFrame, stretches: DataFrame) -> DataFrame:
     A scan that cuts the files otherwise than the one that numbered the
     stretches is an error.
     """
-    parts = records.select("parts", F.posexplode("parts").alias("place", "nth"), "skip", "payload_bytes")
-    joined = parts.join(stretches.select("nth", "value"), "nth", "left").groupBy(F.col("parts")[0].alias("first")).agg(
-        F.array_sort(F.collect_list(F.struct("place", "value"))).alias("found"), F.first("skip").alias("skip"), F.first("payload_bytes").alias("n"))
+    parts = records.select(F.col("parts")[0].alias("first"), F.posexplode("parts").alias("place", "nth"))
+    found = parts.join(stretches.select("nth", "value"), "nth").groupBy("first").agg(
+        F.array_sort(F.collect_list(F.struct("place", "value"))).alias("found"))
     text = F.array_join(F.transform("found", lambda part: part["value"]), VERSION_LINE).cast("binary")
-    payload = F.substring(text, (F.col("skip") + 1).cast("int"), F.col("n").cast("int"))
-    checked = F.when(F.octet_length("payload") == F.col("n"), F.col("payload")).otherwise(
-        F.raise_error(F.lit("the archive was cut otherwise when it was read again")).cast("binary"))
-    payloads = joined.select("first", "n", payload.alias("payload")).select("first", checked.alias("payload"))
-    return records.join(payloads, F.col("parts")[0] == F.col("first")).drop("first")
+    joined = records.join(found, F.col("parts")[0] == F.col("first"), "left").withColumn(
+        "payload", F.substring(text, (F.col("skip") + 1).cast("int"), F.col("payload_bytes").cast("int")))
+    return joined.withColumn("payload", F.when(F.octet_length("payload") == F.col("payload_bytes"), F.col("payload")).otherwise(
+        F.raise_error(F.lit("the archive was cut otherwise when it was read again")).cast("binary")))
 
 
 def read_archive(spark: SparkSession, path: str, with_payload: bool = False) -> DataFrame:
@@ -168,17 +168,23 @@ def read_archive(spark: SparkSession, path: str, with_payload: bool = False) ->
     payloads.  The records are stored in the session's checkpoint folder.
     """
     stretches, table = _stretches(spark, path), scratch_path(spark, "records")
-    (_chained(stretches).withColumn("cut", F.isnull("payload_digest")).write.partitionBy("cut").parquet(table))
-    records = spark.read.schema(f"{PLACED}, cut boolean").parquet(table)
-    # Few payloads contain version lines; Spark knows the size of their part of the table and sends it to the stretches if it is small.
-    cut = _with_payloads(records.where("cut"), stretches).withColumn("payload_digest", payload_digest(F.col("payload")))
+    _chained(stretches).withColumn("cut", F.isnull("payload_digest")).write.partitionBy("cut").parquet(table)
+
+    def stored(part: str) -> DataFrame:
+        found = exists(spark, f"{table}/{part}")
+        rows = spark.read.schema(PLACED).parquet(f"{table}/{part}" if found else table)
+        return rows if found else rows.where("false")
+
+    # Few payloads contain version lines.  They are read by themselves, so that Spark knows their size and sends them to the stretches if it is small.
+    whole = stored("cut=false")
+    cut = _with_payloads(stored("cut=true"), stretches).withColumn("payload_digest", payload_digest(F.col("payload")))
     columns = [field.split()[0] for field in RECORD.split(", ")]
     if not with_payload:
-        return records.where("NOT cut").select(columns).unionByName(cut.select(columns))
-    stored = _with_payloads(records.where("NOT cut AND record_type <> 'revisit'"), stretches)
-    revisits = records.where("NOT cut AND record_type = 'revisit'").withColumn("payload", F.lit(None).cast("binary"))
+        return whole.select(columns).unionByName(cut.select(columns))
+    responses = _with_payloads(whole.where("record_type <> 'revisit'"), stretches)
+    revisits = whole.where("record_type = 'revisit'").withColumn("payload", F.lit(None).cast("binary"))
     columns.append("payload")
-    return stored.select(columns).unionByName(cut.select(columns)).unionByName(revisits.select(columns))
+    return responses.select(columns).unionByName(cut.select(columns)).unionByName(revisits.select(columns))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
