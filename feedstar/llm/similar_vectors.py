@@ -8,8 +8,8 @@ bucket are compared, by their exact cosine.
 
 Equal vectors are one row from the start.  Two vectors may share many buckets,
 but their link counts in the first of them alone, so link counts are exact
-without a list of links.  A bucket passes on its counts and one link to each
-vector, never all pairs.  One too large for a task is split, each pair of its
+without a list of links.  A bucket passes on its counts and the first vector that
+each one reaches over its links, never all pairs.  One too large for a task is split, each pair of its
 parts being a group of its own.
 """
 
@@ -111,14 +111,27 @@ def listed_buckets(column: pa.ChunkedArray | pa.Array, tables: int = TABLES, pro
     return values, edges, found
 
 
+def _join(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give the ends of each link from ``a`` to ``b``, and all that they were joined with before, the smallest of their ``roots``."""
+    while True:
+        x, y = roots[a], roots[b]
+        apart = x != y
+        if not apart.any():
+            return
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(roots, np.maximum(x, y), np.minimum(x, y))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]
+
+
 def compare(vectors: np.ndarray, own: np.ndarray, copies: np.ndarray, parts: np.ndarray, bucket: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each unit vector of a bucket, how many vectors it links with here first, and the place of one that it is linked with.
+    """For each unit vector of a bucket, how many vectors it links with here first, and the place of the first one that it reaches over links.
 
     Each row stands for ``copies`` vectors and enters the buckets in ``own``.  If there are two ``parts``, only
     pairs across them are looked at.
     """
     n, across = len(vectors), parts.min() != parts.max()
-    links, partner = np.zeros(n, np.int64), np.arange(n)
+    links, roots = np.zeros(n, np.int64), np.arange(n)
     for i in range(0, n, TILE):
         for j in range(i, n, TILE):
             near = vectors[i:i + TILE] @ vectors[j:j + TILE].T >= cosine
@@ -127,14 +140,14 @@ def compare(vectors: np.ndarray, own: np.ndarray, copies: np.ndarray, parts: np.
             a, b = np.nonzero(near)
             a, b = a + i, b + j
             a, b = a[a < b], b[a < b]
-            np.minimum.at(partner, b, a)
+            _join(roots, a, b)
             for done in range(0, len(a), PAIRS):
                 x, y = a[done:done + PAIRS], b[done:done + PAIRS]
                 shared = own[x][:, :, :, None] == own[y][:, :, None, :]
                 first = np.where(shared.any(axis=3), own[x], np.iinfo(np.int64).max).min(axis=(1, 2)) == bucket
                 np.add.at(links, x[first], copies[y[first]])
                 np.add.at(links, y[first], copies[x[first]])
-    return links, partner
+    return links, roots
 
 
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
@@ -186,19 +199,19 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
             (values, edges, own), found = listed_buckets(table["vector"], tables, probes), []
             for lo, hi in zip(starts, starts[1:]):
                 vectors = values[edges[lo]:edges[hi]].reshape(hi - lo, -1)
-                links, partner = compare(vectors, own[lo:hi], copies[lo:hi], mine[lo:hi], bucket[lo], cosine)
-                tied = np.flatnonzero((links > 0) | (partner != np.arange(hi - lo)))
+                links, roots = compare(vectors, own[lo:hi], copies[lo:hi], mine[lo:hi], bucket[lo], cosine)
+                tied = np.flatnonzero((links > 0) | (roots != np.arange(hi - lo)))
                 if len(tied):
-                    found.append((numbers[lo:hi][tied], links[tied], numbers[lo:hi][partner[tied]]))
+                    found.append((numbers[lo:hi][tied], links[tied], numbers[lo:hi][roots[tied]]))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["vector_no", "links", "partner"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["vector_no", "links", "root"])
 
     linked_path = scratch_path(spark, "vector-links")
     (dealt.join(distinct.select("vector_no", "vector", "copies"), "vector_no").repartition(*grouped).sortWithinPartitions(*grouped)
-     .mapInArrow(link, "vector_no bigint, links bigint, partner bigint").write.parquet(linked_path))
+     .mapInArrow(link, "vector_no bigint, links bigint, root bigint").write.parquet(linked_path))
     linked = spark.read.parquet(linked_path)
     counts = linked.groupBy("vector_no").agg(F.sum("links").alias("links"))
-    roots = component_roots(linked.select(F.col("vector_no").alias("src"), F.col("partner").alias("dst"))).withColumnRenamed("id", "vector_no")
+    roots = component_roots(linked.select(F.col("vector_no").alias("src"), F.col("root").alias("dst"))).withColumnRenamed("id", "vector_no")
     named = distinct.join(roots, "vector_no", "left").withColumn("root", F.coalesce("root", "vector_no"))
     smallest = named.groupBy("root").agg(F.min("first").alias("component"))
     found = (named.join(smallest, "root").join(counts, "vector_no", "left")

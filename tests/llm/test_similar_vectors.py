@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from feedstar.llm.similar_vectors import similar_vectors
+from feedstar.llm.similar_vectors import compare, similar_vectors
 
 
 def all_pairs(rows, cosine):
@@ -58,6 +58,14 @@ def test_few_links_at_the_threshold_are_missed(spark):
     assert set(links) <= {0, 1} and sum(links) > 0.99 * len(links)
 
 
+@pytest.mark.parametrize("order", [[0, 2, 1, 3], [0, 3, 1, 2], [3, 1, 0, 2], [0, 1, 2, 3]])
+def test_a_chain_of_links_stays_whole_in_any_order(order):
+    angles = np.radians([0, 20, 40, 60])[order]
+    vectors, one = np.c_[np.cos(angles), np.sin(angles)], np.ones(4, np.int64)
+    links, roots = compare(vectors, np.full((4, 1, 1), 7), one, 0 * one, 7, 0.93)
+    assert links[np.argsort(order)].tolist() == [1, 2, 2, 1] and roots.tolist() == [0] * 4
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(9, [1.0, 2.0], 1), (4, [2.0, 4.0], 1), (4, [2.0, 4.0], 1), (5, [1.0, 2.0], None), (None, [1.0, 2.0], 1), (6, [1.0, 2.0, 0.0], 1),
