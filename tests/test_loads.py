@@ -11,6 +11,7 @@ from feedstar.sinks.catalog import drop_table, ensure_database
 from feedstar.sinks.storage import read_text, write_text
 from feedstar.sinks.versions import current_version, make_current, publish_version, read_version, versions
 from feedstar.sources.delimited import CAPACITY_SCHEMA
+from feedstar.streaming.deliveries import take_in
 from feedstar.streaming.ingest import ingest_new_files
 
 
@@ -69,6 +70,19 @@ def test_keys_stay_when_reports_reuse_a_name(spark, tmp_path):
     assert _files(inbox) == [] and _files(processed) == ["carga=2/r.csv", "carga=3/r.csv", "r.csv"]
 
 
+def test_reports_that_reuse_a_name_are_loaded_together(spark, tmp_path):
+    landing, inbox, lake, processed = (str(tmp_path / d) for d in ("landing", "inbox", "lake", "processed"))
+    first, second = ([("B", 2), ("A", 1)], 1_700_000_100), ([("A", 1)], 1_700_000_000)
+    for delivered in ([first, second, first], [second, ([("C", 3)], 1_700_000_200)]):
+        for rows, at in delivered:
+            _land(landing, "r.csv", rows, at)
+            assert take_in(spark, landing, inbox) == 1 and take_in(spark, landing, inbox) == 0
+        assert accumulate_capacity(spark, inbox, lake, processed, database="loads_taken_in")
+    assert not accumulate_capacity(spark, inbox, lake, processed, database="loads_taken_in")
+    assert _gold(spark, lake, "loads_taken_in.capacidade_por_entrega") == [(1, "A", 1, 1), (1, "B", 2, 2), (2, "A", 1, 3), (3, "C", 3, 4)]
+    assert _files(landing) == _files(inbox) == [] and len(_files(processed)) == 5
+
+
 def test_a_corrected_file_is_loaded_once_under_its_old_name(spark, tmp_path):
     inbox, bronze, progress, processed = (str(tmp_path / d) for d in ("inbox", "bronze", "progress", "processed"))
     for capacity in (1, 2):
