@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from ..workspace import remove_scratch, scratch_path
-from .groups import whole_groups
+from .groups import pieces, whole_groups
 from .suffixes import suffix_order
 
 LENGTH = 200
 GRAM = 32
 #: Different regions around one gram that a task puts in order.
 MOST_REGIONS = 10_000
+#: Texts cut at once; a batch can hold thousands, and what is kept of them takes as much memory again.
+TEXTS_AT_ONCE = 64
 _MULTIPLIERS = np.random.default_rng(7).integers(1 << 62, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
 _BYTES = np.random.default_rng(8).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -103,7 +105,7 @@ def repeated_strings(texts: list[bytes], before: np.ndarray, more: np.ndarray, s
         twice = rows[count[same] > 1]
         edges[twice, before[twice] - back] += 1
         edges[twice, before[twice] - back + length] -= 1
-    covered = np.cumsum(edges, axis=1) > 0
+    covered = np.cumsum(edges, axis=1, out=edges) > 0
     change = np.diff(covered.astype(np.int8), axis=1, prepend=0)
     spans: list[list[dict]] = [[] for _ in range(n)]
     for (row, start), (_, end) in zip(np.argwhere(change > 0), np.argwhere(change < 0)):
@@ -188,7 +190,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     spans = whole.unionByName(partly).groupBy("id", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches, TEXTS_AT_ONCE):
             results = []
             for text, own in zip(batch["text"], batch["spans"]):
                 text, kept, n_spans, done = text.as_py(), [], 0, 0

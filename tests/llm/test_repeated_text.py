@@ -4,10 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedstar.llm.groups import pieces
 from feedstar.llm.repeated_text import remove_repeated_text
 from feedstar.llm.suffixes import common_prefix, deep_shallow_order, suffix_order
 
@@ -26,6 +28,11 @@ def test_shared_prefixes_by_group():
     assert common_prefix(b"\0\0a", b"\0\0b") == 2
 
 
+def test_large_batches_are_taken_in_pieces():
+    batches = [pa.RecordBatch.from_pydict({"n": list(range(a, b))}) for a, b in ((0, 7), (7, 7), (7, 10))]
+    assert [piece["n"].to_pylist() for piece in pieces(iter(batches), 3)] == [[0, 1, 2], [3, 4, 5], [6], [7, 8, 9]]
+
+
 def direct(texts, length=200):
     raw = [(t or "").encode() for t in texts]
     seen = Counter(r[i:i + length] for r in raw for i in range(len(r) - length + 1))
