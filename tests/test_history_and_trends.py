@@ -46,6 +46,18 @@ def test_lagged_correlation_pairs_days_within_the_span_of_cases(spark):
     assert got == {(1, 0): (2, -1.0), (1, 1): (3, -0.5), (1, 2): (2, 1.0), (1, 3): (1, None)}
 
 
+def test_pairs_of_all_lags_are_not_shuffled(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        readings = spark.range(9).selectExpr("int(id % 2) AS cd_municipio_ibge", "date_add(DATE'2022-01-01', int(id)) AS dia", "int(id) AS pct")
+        cases = readings.selectExpr("cd_municipio_ibge", "dia", "bigint(pct) AS qt_casos")
+        plan = lagged_correlation(readings, cases, 3)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" not in plan[:plan.index("Generate")]
+
+
 def test_weekly_sums_skip_missing_days(spark):
     cases = spark.createDataFrame([("ALFA", dt.date(2022, 1, d), 1, 0, d % 2) for d in (1, 7, 8)] + [("GAMA", dt.date(2022, 1, 1), 7, 0, 0)],
                                   "municipio string, dt_inicio_sintomas date, qt_casos bigint, qt_confirmados bigint, qt_obitos bigint")
