@@ -2,56 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.lines import latest_by
 from ..sinks.catalog import ensure_database
-from ..sinks.versions import publish_version, read_version
+from ..sinks.versions import publish_version, read_version, read_versions
 from ..sources.tables import read_table
-from ..workspace import scratch_path
+from ..workspace import remove_scratch, scratch_path
 from . import sql_text as S
-from .readings import ARRIVAL_ORDER, LATEST_COLUMNS, latest_readings
+from .readings import LATEST_COLUMNS, latest_readings
 
 PUBLICATIONS_DATABASE = "LH_Gold_Publicacoes"
 _KEY = ["cd_municipio_ibge", "dt_leitura"]
+_ARRIVAL_MONTH = "mes_recebimento"
 
 
-def publish_month(feed: DataFrame, table: str, version: int, name: str | None = None) -> int:
-    """Publish the readings that are current once the month's deliveries in ``feed`` are merged into the version before.
+def _month(c: str) -> Column:
+    return F.year(c) * 100 + F.month(c)
 
-    Repeating a month that is published changes nothing.
+
+def publish_month(received: DataFrame, table: str, version: int, name: str | None = None) -> int:
+    """Publish the readings that are current once a month's own, ``received``, are merged into the version before.
+
+    ``received`` has the month's :func:`latest_readings`, each of which arrived
+    later than any in that version and takes the place of the one it has for the
+    same municipality and day.  Repeating a month that is published changes nothing.
     """
-    spark, new = feed.sparkSession, latest_readings(feed)
+    new = received.select(*LATEST_COLUMNS)
     if version > 1:
-        new = latest_by(read_version(spark, table, version - 1).unionByName(new), _KEY, ARRIVAL_ORDER,
-                        [c for c in LATEST_COLUMNS if c not in _KEY]).select(*LATEST_COLUMNS)
+        before = read_version(received.sparkSession, table, version - 1, schema=new.schema)
+        new = before.join(new.select(*_KEY), _KEY, "left_anti").select(*LATEST_COLUMNS).unionByName(new)
     return publish_version(new, table, version, name=name)
 
 
-def version_changes(spark: SparkSession, table: str, version: int) -> DataFrame:
-    """How many readings a version has, and how many of them are new or corrected since the one before."""
-    readings = read_version(spark, table, version).select(*_KEY, "pct_indice_isolamento")
-    before = read_version(spark, table, version - 1) if version > 1 else readings.limit(0)
-    known = before.select(*_KEY, F.col("pct_indice_isolamento").alias("before"), F.lit(True).alias("known"))
-    return readings.join(known, _KEY, "left").agg(
-        F.count(F.lit(1)).alias("qt_leituras"), F.count_if(F.isnull("known")).alias("qt_novas"),
-        F.count_if(F.col("known") & ~F.col("before").eqNullSafe(F.col("pct_indice_isolamento"))).alias("qt_corrigidas"))
+def version_changes(versions: DataFrame, months: DataFrame) -> DataFrame:
+    """How many readings each version has, and how many of them are new or corrected since the one before.
+
+    ``versions`` has the rows of all versions and ``months`` the month that each
+    published, as ``(versao, ano, mes)``.  A version differs from the one before
+    in the readings received in its month, so these alone are compared.
+    """
+    sizes = versions.groupBy("versao").agg(F.count(F.lit(1)).alias("qt_leituras"))
+    received = versions.join(F.broadcast(months), "versao").where(_month("ts_recebimento") == F.col("ano") * 100 + F.col("mes"))
+    earlier = Window.partitionBy(*_KEY).orderBy("versao")
+    compared = received.select("versao", F.lag("versao").over(earlier).alias("known"), "pct_indice_isolamento",
+                               F.lag("pct_indice_isolamento").over(earlier).alias("before"))
+    changes = compared.groupBy("versao").agg(
+        F.count_if(F.isnull("known")).alias("qt_novas"),
+        F.count_if(F.isnotnull("known") & ~F.col("before").eqNullSafe(F.col("pct_indice_isolamento"))).alias("qt_corrigidas"))
+    counts = ["qt_leituras", "qt_novas", "qt_corrigidas"]
+    return (months.join(sizes, "versao", "left").join(changes, "versao", "left")
+            .select("versao", "ano", "mes", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 
 def isolation_publication_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's publication of the current readings, with what changed in it."""
     feed, table = read_table(spark, tables_dir, "isolation_feed"), scratch_path(spark, "publications")
-    month = F.struct(F.year("ts_recebimento").alias("ano"), F.month("ts_recebimento").alias("mes"))
-    months = [r.month for r in feed.select(month.alias("month")).distinct().orderBy("month").collect()]  # as many as the calendar has
+    months = [r[0] for r in feed.select(_month("ts_recebimento").alias("month")).distinct().orderBy("month").collect()]  # as many as the calendar has
+    # The texts of all months are read in one pass, which leaves only merges to the publications.
+    readings, by_month = latest_readings(feed, {_ARRIVAL_MONTH: _month("ts_recebimento")}), scratch_path(spark, "received-readings")
+    readings.hint("rebalance", _ARRIVAL_MONTH).write.partitionBy(_ARRIVAL_MONTH).parquet(by_month)
+    received = spark.read.schema(readings.schema).parquet(by_month)
     ensure_database(spark, PUBLICATIONS_DATABASE)
-    report = spark.createDataFrame([], "versao int, ano int, mes int, qt_leituras bigint, qt_novas bigint, qt_corrigidas bigint")
-    for version, own in enumerate(months, 1):
-        received = feed.where((F.year("ts_recebimento") == own.ano) & (F.month("ts_recebimento") == own.mes))
-        publish_month(received, table, version, f"{PUBLICATIONS_DATABASE}.leituras_correntes")
-        named = [F.lit(value).cast("int").alias(c) for c, value in (("versao", version), ("ano", own.ano), ("mes", own.mes))]
-        report = report.unionByName(version_changes(spark, table, version).select(*named, "*"))
-    return report
+    for version, month in enumerate(months, 1):
+        publish_month(received.where(F.col(_ARRIVAL_MONTH) == month), table, version, f"{PUBLICATIONS_DATABASE}.leituras_correntes")
+    remove_scratch(spark, by_month)
+    published = spark.createDataFrame([(version, *divmod(month, 100)) for version, month in enumerate(months, 1)], "versao int, ano int, mes int")
+    return version_changes(read_versions(spark, table, received.select(*LATEST_COLUMNS).schema), published)
 
 
 # --- reference SQL (DuckDB, raw tables as views) --------------------------
