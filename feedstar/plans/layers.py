@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.lines import repeated_lines
-from ..sinks.layers import read_layer, write_by_month, write_layer, write_snapshot
+from ..sinks.layers import read_layer, save_layer, write_by_month, write_layer, write_snapshot
 from ..sources.tables import read_table
 from ..workspace import scratch_path
 from . import sql_text as S
@@ -62,7 +62,7 @@ def partition_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     feed = read_table(spark, tables_dir, "isolation_feed")
     path = scratch_path(spark, "bronze-by-municipality")
-    write_layer(feed, path, partition_by=["ds_municipio"])
+    save_layer(feed, path, partition_by=["ds_municipio"])
     schema = T.StructType([f for f in feed.schema.fields if f.name != "ds_municipio"]
                           + [T.StructField("ds_municipio", T.StringType())])
     back = read_layer(spark, path, schema=schema, text_partitions=["ds_municipio"])
