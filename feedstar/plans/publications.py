isolation_publication_versions: merge only the days that a month touches

Symptom: Publishing 28 monthly versions shuffled 1144 MB for 2,030,150 lines, and more with every month of history.
Evidence: Each merge sent the whole version before through the shuffle, from 10 MB for the second to 60 MB for the last.
Fix: A month's readings can only replace readings of the same days. These alone are joined; the rest is copied to the new version as it is read. The days of all months are collected once.
Effect: at 1 GB of input CPU 1734 -> 1805 s, shuffle 15.36 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 7.00 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9629 -> 7768 s, shuffle 93.17 -> 33.27 GB, spill 3.07 -> 2.46 GB, read 45.28 -> 53.48 GB, longest task 123 -> 107 s, peak JVM execution memory of a task 906 -> 1040 MB; with hot keys, at 1 GB of input CPU 1397 -> 1509 s, shuffle 12.98 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 6.12 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,17 +23,24 @@ def _month(c: str) -> Column:
     return F.year(c) * 100 + F.month(c)
 
 
-def publish_month(received: DataFrame, table: str, version: int, name: str | None = None) -> int:
+def publish_month(received: DataFrame, table: str, version: int, name: str | None = None, days: list[dt.date] | None = None) -> int:
     """Publish the readings that are current once a month's own, ``received``, are merged into the version before.
 
     ``received`` has the month's :func:`latest_readings`, each of which arrived
     later than any in that version and takes the place of the one it has for the
-    same municipality and day.  Repeating a month that is published changes nothing.
+    same municipality and day.  Only readings of the days that occur in ``received``
+    can be replaced, so the others are copied to the new version without a shuffle;
+    ``days`` names them, if the caller knows them.
+    Repeating a month that is published changes nothing.
     """
     new = received.select(*LATEST_COLUMNS)
     if version > 1:
         before = read_version(received.sparkSession, table, version - 1, schema=new.schema)
-        new = before.join(new.select(*_KEY), _KEY, "left_anti").select(*LATEST_COLUMNS).unionByName(new)
+        if days is None:
+            days = [r[0] for r in new.select("dt_leitura").distinct().collect()]  # as many as the calendar has
+        touched = F.col("dt_leitura").isin(days)
+        kept = before.where(touched).join(new.select(*_KEY), _KEY, "left_anti").select(*LATEST_COLUMNS)
+        new = before.where(~touched).unionByName(kept).unionByName(new)
     return publish_version(new, table, version, name=name)
 
 
@@ -63,9 +72,10 @@ def isolation_publication_versions(spark: SparkSession, tables_dir: str) -> Data
     readings, by_month = latest_readings(feed, {_ARRIVAL_MONTH: _month("ts_recebimento")}), scratch_path(spark, "received-readings")
     readings.hint("rebalance", _ARRIVAL_MONTH).write.partitionBy(_ARRIVAL_MONTH).parquet(by_month)
     received = spark.read.schema(readings.schema).parquet(by_month)
+    days = dict(received.groupBy(_ARRIVAL_MONTH).agg(F.collect_set("dt_leitura")).collect())
     ensure_database(spark, PUBLICATIONS_DATABASE)
     for version, month in enumerate(months, 1):
-        publish_month(received.where(F.col(_ARRIVAL_MONTH) == month), table, version, f"{PUBLICATIONS_DATABASE}.leituras_correntes")
+        publish_month(received.where(F.col(_ARRIVAL_MONTH) == month), table, version, f"{PUBLICATIONS_DATABASE}.leituras_correntes", days.get(month, []))
     remove_scratch(spark, by_month)
     published = spark.createDataFrame([(version, *divmod(month, 100)) for version, month in enumerate(months, 1)], "versao int, ano int, mes int")
     return version_changes(read_versions(spark, table, received.select(*LATEST_COLUMNS).schema), published)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from feedstar.plans.publications import PUBLICATIONS_DATABASE, isolation_publication_versions
+from feedstar.plans.publications import PUBLICATIONS_DATABASE, isolation_publication_versions, publish_month
+from feedstar.plans.readings import latest_readings
+from feedstar.sinks.versions import read_version
 
 FEED = ("nm_arquivo string, nr_linha int, ts_recebimento timestamp_ntz, ds_municipio string, cd_municipio_ibge int, "
         "populacao_estimada_2020 int, ds_uf string, data string, media_indice_isolamento string")
@@ -36,3 +38,18 @@ def test_months_are_published_with_few_jobs_and_their_changes_counted(spark, tmp
         (1, "2021-01-01", 41), (1, "2021-02-03", 42), (2, "2021-01-02", 50), (3, "2021-05-04", 30)]
     # A publication is one merge; looking into the stored files again and again would take most of its time.
     assert len(sc.statusTracker().getJobIdsForGroup(str(tmp_path))) <= 8 * len(rows)
+
+
+def test_only_days_that_a_month_touches_are_merged(spark, tmp_path, monkeypatch):
+    # made-up readings: many municipalities on one day, then a correction and a new municipality on another
+    january = [_line(1, n, n, "01/01", "40%") for n in range(500)] + [_line(1, 500 + n, n, "02/01", "50%") for n in range(3)]
+    february = [_line(2, 1, 2, "02/01", "51%"), _line(2, 2, 3, "02/01", None)]
+    months = [latest_readings(spark.createDataFrame(lines, FEED)) for lines in (january, february, february[:0])]
+    table, merged, join = str(tmp_path / "table"), [], type(months[0]).join
+    monkeypatch.setattr(type(months[0]), "join", lambda self, *how: merged.append(self.count()) or join(self, *how))
+    for version, received in enumerate(months, 1):
+        publish_month(received, table, version)
+    assert merged == [3, 0]
+    for version in (2, 3):
+        current = {(r.cd_municipio_ibge, r.dt_leitura.day): r.pct_indice_isolamento for r in read_version(spark, table, version).collect()}
+        assert current == {**{(n, 1): 40 for n in range(500)}, (0, 2): 50, (1, 2): 50, (2, 2): 51, (3, 2): None}
